@@ -52,5 +52,9 @@ def strict_log_time(text: Column) -> Column:
 
 
 def utc_label(ts: Column, session_tz: str, pattern: str = "yyyy-MM-dd HH:mm:ss.S") -> Column:
-    """Format ``ts`` as UTC wall-clock text whatever the session time zone."""
-    return F.date_format(F.to_utc_timestamp(ts, session_tz), pattern)
+    """Format ``ts`` as UTC wall-clock text whatever the session time zone.
+
+    Years past 9999 print as plain digits (``58137-01-04 ...``); the formatter's leading
+    ``+`` for such years is removed.
+    """
+    return F.regexp_replace(F.date_format(F.to_utc_timestamp(ts, session_tz), pattern), "^\\+", "")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import epoch_day, floor_seconds
+from eventide.operators.reports import item_report_line, leaderboard
 from eventide.operators.sequences import latest_preceding, sessions
 from eventide.operators.watermarks import arrival_watermarks
 from eventide.operators.windows import (
@@ -20,6 +21,7 @@ from eventide.operators.windows import (
     window_top_n,
 )
 from eventide.sources.behavior import behavior_events, behavior_quarantine as quarantine_lines, behaviors
+from eventide.session import session_time_zone
 from eventide.sources.tables import read_table
 
 HOUR = 3600
@@ -477,3 +479,17 @@ def late_rows(spark: SparkSession, data_dir: str, lateness: int = 300, size: int
         F.timestamp_seconds("_wm").alias("watermark"),
         "dropped",
     )
+
+
+def hot_items_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hot items ranking as one text leaderboard per window (ranks from 0, 37-character
+    rules, an empty line after each report)."""
+    return leaderboard(hot_items(spark, data_dir), item_report_line(), 37, session_time_zone(spark), True)
+
+
+HOT_ITEMS_REPORT_SQL = "WITH ranked AS (" + HOT_ITEMS_SQL + """)
+SELECT window_end,
+       repeat('=', 37) || chr(10) || 'Time: ' || strftime(window_end, '%Y-%m-%d %H:%M:%S') || '.0' || chr(10)
+       || string_agg('No' || (rank - 1) || ': GoodsId=' || item_id || ' ViewCount=' || cnt || chr(10), '' ORDER BY rank)
+       || repeat('=', 37) || chr(10) || chr(10) AS report
+FROM ranked GROUP BY window_end"""
