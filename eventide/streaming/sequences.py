@@ -1,0 +1,198 @@
+"""Per-key sequence patterns on streams with ``applyInPandasWithState``.
+
+Each key keeps a small buffer in the state store. A row is *final* once the watermark has reached
+its event time: later rows at or behind the watermark are dropped by Spark, so everything still
+to come sorts after it. A handler decides only what final rows determine, emits each result
+once, keeps the undecided rest, and sets an event-time timeout for the next moment something can
+be decided, so results also come out when the key receives no more rows. An end-of-input marker
+moves the watermark past everything, which fires every pending timeout.
+
+The decisions match the batch operators of :mod:`eventide.operators.sequences` exactly.
+"""
+
+from __future__ import annotations
+
+from bisect import bisect_right
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+from eventide.streaming.markers import END_OF_INPUT_SECONDS
+
+ALERT_MESSAGE = "Exists danger behavior!!!"
+
+BURST_OUTPUT = "user_id long, flush_time timestamp, cnt long, code int, status string, message string"
+BURST_STATE = "prev_wm long, secs array<long>, counts array<long>"
+
+PAIR_OUTPUT = (
+    "user_id long, first_seq long, first_time timestamp, second_seq long, second_time timestamp, "
+    "code int, status string, message string"
+)
+PAIR_STATE = "has_prev boolean, prev_sec long, prev_seq long, prev_err boolean, " \
+             "buf_sec array<long>, buf_seq array<long>, buf_err array<boolean>"
+
+OUTCOME_OUTPUT = (
+    "order_id long, create_seq long, create_time timestamp, pay_seq long, pay_time timestamp, "
+    "status string, code int"
+)
+OUTCOME_STATE = "c_sec array<long>, c_seq array<long>, p_sec array<long>, p_seq array<long>"
+
+
+def _rows(pdfs: Iterator[pd.DataFrame], columns: list[str]) -> pd.DataFrame:
+    frames = [p[columns] for p in pdfs if len(p)]
+    if not frames:
+        return pd.DataFrame({c: pd.Series(dtype="object") for c in columns})
+    rows = pd.concat(frames, ignore_index=True)
+    return rows[rows["time_s"] < END_OF_INPUT_SECONDS]
+
+
+def _to_ts(seconds) -> pd.Series:
+    """Epoch seconds (null allowed) to UTC timestamps with microsecond range (years past 2262)."""
+    values = pd.array(list(seconds), dtype="Int64")
+    micros = np.where(values.isna(), np.iinfo("int64").min, values.fillna(0).to_numpy("int64") * 1_000_000)
+    stamps = pd.Series(micros.astype("datetime64[us]")).dt.tz_localize("UTC")
+    return stamps.where(~values.isna(), pd.NaT)
+
+
+def _set_timeout(state: GroupState, at_ms: int) -> None:
+    state.setTimeoutTimestamp(max(int(at_ms), state.getCurrentWatermarkMs() + 1))
+
+
+def burst_handler(within: int = 5, min_count: int = 5):
+    """Flush-timer bursts per user: each failure at ``s`` sets a timer at ``s + within``; a
+    failure at ``t`` is flushed by the earliest timer at or after ``t``; a flush of at least
+    ``min_count`` failures is an alert. Rows are (user_id, status, time_s)."""
+
+    def handle(key, pdfs, state: GroupState):
+        wm = state.getCurrentWatermarkMs()
+        new = _rows(pdfs, ["status", "time_s"])
+        new = new[new["status"] == "error"]
+        if state.exists:
+            prev_wm, secs, counts = state.get
+            old = pd.Series(list(counts), index=list(secs), dtype="int64")
+        else:
+            prev_wm, old = -(1 << 62), pd.Series(dtype="int64")
+        added = new.groupby("time_s").size().astype("int64")
+        per_sec = old.add(added, fill_value=0).astype("int64").sort_index()
+        secs = per_sec.index.to_numpy(dtype="int64")
+        counts = per_sec.to_numpy(dtype="int64")
+        first = np.searchsorted(secs, secs - within, side="left")
+        flush = secs[first] + within
+        decided = (flush * 1000 <= wm) & (flush * 1000 > prev_wm)
+        out = pd.DataFrame({"flush": flush[decided], "n": counts[decided]}).groupby("flush")["n"].sum()
+        out = out[out >= min_count]
+        keep = secs * 1000 > wm - 2 * within * 1000
+        pending = flush[flush * 1000 > wm]
+        if keep.any():
+            state.update((wm, secs[keep].tolist(), counts[keep].tolist()))
+            next_at = pending.min() * 1000 if len(pending) else (secs[keep].max() + 2 * within) * 1000
+            _set_timeout(state, next_at)
+        elif state.exists:
+            state.remove()
+        if len(out):
+            yield pd.DataFrame({
+                "user_id": key[0], "flush_time": _to_ts(out.index.to_numpy()), "cnt": out.to_numpy(dtype="int64"),
+                "code": np.int32(1), "status": "error", "message": ALERT_MESSAGE,
+            })
+
+    return handle
+
+
+def consecutive_handler(within: int = 5):
+    """Strictly adjacent failure pairs per user, in (time_s, seq) order over all rows, the
+    second less than ``within`` seconds after the first. Rows are (user_id, seq, status, time_s)."""
+
+    def handle(key, pdfs, state: GroupState):
+        wm = state.getCurrentWatermarkMs()
+        new = _rows(pdfs, ["seq", "status", "time_s"])
+        if state.exists:
+            has_prev, p_sec, p_seq, p_err, b_sec, b_seq, b_err = state.get
+        else:
+            has_prev, p_sec, p_seq, p_err, b_sec, b_seq, b_err = False, 0, 0, False, [], [], []
+        rows = pd.DataFrame({
+            "sec": list(b_sec) + new["time_s"].astype("int64").tolist(),
+            "seq": list(b_seq) + new["seq"].astype("int64").tolist(),
+            "err": list(b_err) + (new["status"] == "error").tolist(),
+        }).sort_values(["sec", "seq"], kind="mergesort")
+        final = rows[rows["sec"] * 1000 <= wm]
+        pending = rows[rows["sec"] * 1000 > wm]
+        chain = final
+        if has_prev:
+            chain = pd.concat([pd.DataFrame({"sec": [p_sec], "seq": [p_seq], "err": [p_err]}), final], ignore_index=True)
+        sec, seq, err = chain["sec"].to_numpy("int64"), chain["seq"].to_numpy("int64"), chain["err"].to_numpy(bool)
+        hit = err[:-1] & err[1:] & (sec[1:] - sec[:-1] < within) if len(chain) > 1 else np.zeros(0, bool)
+        if len(chain):
+            has_prev, p_sec, p_seq, p_err = True, int(sec[-1]), int(seq[-1]), bool(err[-1])
+        prev_alive = has_prev and (p_sec + within) * 1000 > wm
+        if len(pending) or prev_alive:
+            state.update((has_prev, p_sec, p_seq, p_err, pending["sec"].tolist(), pending["seq"].tolist(),
+                          pending["err"].tolist()))
+            next_at = pending["sec"].min() * 1000 if len(pending) else (p_sec + within) * 1000
+            _set_timeout(state, next_at)
+        elif state.exists:
+            state.remove()
+        if hit.any():
+            idx = np.nonzero(hit)[0]
+            yield pd.DataFrame({
+                "user_id": key[0], "first_seq": seq[idx], "first_time": _to_ts(sec[idx]),
+                "second_seq": seq[idx + 1], "second_time": _to_ts(sec[idx + 1]),
+                "code": np.int32(500), "status": "error", "message": ALERT_MESSAGE,
+            })
+
+    return handle
+
+
+def outcome_handler(within: int = 900):
+    """Create-to-pay matching per order: each create gets the first later pay (by time_s, seq)
+    less than ``within`` seconds after it, or times out. Rows are (order_id, seq, action, time_s)."""
+
+    def handle(key, pdfs, state: GroupState):
+        wm = state.getCurrentWatermarkMs()
+        new = _rows(pdfs, ["seq", "action", "time_s"])
+        if state.exists:
+            c_sec, c_seq, p_sec, p_seq = (list(x) for x in state.get)
+        else:
+            c_sec, c_seq, p_sec, p_seq = [], [], [], []
+        for s, q, a in zip(new["time_s"], new["seq"], new["action"]):
+            if a == "create":
+                c_sec.append(int(s)); c_seq.append(int(q))
+            elif a == "pay":
+                p_sec.append(int(s)); p_seq.append(int(q))
+        pays = sorted(zip(p_sec, p_seq))
+        done, still = [], []
+        next_at = None
+        for c in sorted(zip(c_sec, c_seq)):
+            i = bisect_right(pays, c)
+            p = pays[i] if i < len(pays) else None
+            if p is not None and p[0] - c[0] < within and p[0] * 1000 <= wm:
+                done.append((c, p))
+            elif (c[0] + within) * 1000 <= wm:
+                done.append((c, p if p is not None and p[0] - c[0] < within else None))
+            else:
+                still.append(c)
+                wake = p[0] * 1000 if p is not None and p[0] - c[0] < within else (c[0] + within) * 1000
+                next_at = wake if next_at is None else min(next_at, wake)
+        oldest = min((c[0] for c in still), default=None)
+        kept = [p for p in pays if (oldest is not None and p[0] >= oldest) or p[0] * 1000 > wm]
+        if still or kept:
+            state.update(([c[0] for c in still], [c[1] for c in still], [p[0] for p in kept], [p[1] for p in kept]))
+            if next_at is None:
+                next_at = max(p[0] for p in kept) * 1000
+            _set_timeout(state, next_at)
+        elif state.exists:
+            state.remove()
+        if done:
+            paid = [p is not None for _, p in done]
+            yield pd.DataFrame({
+                "order_id": key[0],
+                "create_seq": [c[1] for c, _ in done],
+                "create_time": _to_ts([c[0] for c, _ in done]),
+                "pay_seq": pd.array([p[1] if p else None for _, p in done], dtype="Int64"),
+                "pay_time": _to_ts([p[0] if p else None for _, p in done]),
+                "status": ["Success" if x else "Request-timed-out" for x in paid],
+                "code": np.array([0 if x else 1 for x in paid], dtype="int32"),
+            })
+
+    return handle
