@@ -1,0 +1,96 @@
+"""Idempotent, all-or-nothing upserts of batches into a stored table.
+
+The table is a folder of versions; each version ``v<N>`` holds the full table (``data``) and the
+ids of every batch merged so far (``batches``), and becomes visible only when its ``_COMMITTED``
+marker is created. Merging a batch reads the latest committed version, skips the batch if its id is
+already recorded, computes the new table with a distributed join, writes version ``N + 1`` and then
+creates the marker. A merge that fails before the marker leaves the previous version as the
+table; a later merge overwrites the unfinished folder. Where a table format with ``MERGE`` is
+available (Delta Lake, Iceberg) the same merge functions can feed it instead.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MARKER = "_COMMITTED"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
+
+
+def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
+    """Versions of the table whose commit marker exists, ascending."""
+    fs, root = _fs(spark, table_path)
+    if not fs.exists(root):
+        return []
+    versions = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("v") and name[1:].isdigit():
+            marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)
+            if fs.exists(marker):
+                versions.append(int(name[1:]))
+    return sorted(versions)
+
+
+def _version_path(table_path: str, version: int) -> str:
+    return f"{table_path.rstrip('/')}/v{version:010d}"
+
+
+def read_table_version(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
+    """The latest committed table (empty with ``schema`` before the first merge)."""
+    versions = committed_versions(spark, table_path)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{_version_path(table_path, versions[-1])}/data")
+
+
+def merged_batches(spark: SparkSession, table_path: str) -> DataFrame:
+    versions = committed_versions(spark, table_path)
+    if not versions:
+        return spark.createDataFrame([], "batch_id string")
+    return spark.read.parquet(f"{_version_path(table_path, versions[-1])}/batches")
+
+
+def upsert_batch(
+    spark: SparkSession,
+    table_path: str,
+    schema: str,
+    batch_id: str,
+    batch: DataFrame,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+) -> bool:
+    """Merge ``batch`` into the table with ``merge(current, batch) -> new table``.
+
+    Returns False when ``batch_id`` was merged before (nothing changes), True after a commit.
+    """
+    versions = committed_versions(spark, table_path)
+    done = merged_batches(spark, table_path)
+    if done.where(F.col("batch_id") == batch_id).limit(1).count():
+        return False
+    current = read_table_version(spark, table_path, schema)
+    version = (versions[-1] + 1) if versions else 1
+    target = _version_path(table_path, version)
+    merge(current, batch).write.mode("overwrite").parquet(f"{target}/data")
+    ids = done.unionByName(spark.createDataFrame([(batch_id,)], "batch_id string"))
+    ids.coalesce(1).write.mode("overwrite").parquet(f"{target}/batches")
+    fs, marker = _fs(spark, f"{target}/{MARKER}")
+    if not fs.createNewFile(marker):
+        raise RuntimeError(f"version {version} of {table_path} was committed by another writer")
+    return True
+
+
+def add_counts(keys: list[str], count_col: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Merge function: insert new keys, add the batch's counts to existing ones."""
+
+    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
+        both = current.unionByName(batch)
+        return both.groupBy(*keys).agg(F.sum(count_col).alias(count_col))
+
+    return merge

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import epoch_day, floor_seconds
+from eventide.operators.merge import add_counts, read_table_version, upsert_batch
 from eventide.operators.reports import item_report_line, leaderboard
 from eventide.operators.sequences import latest_preceding, sessions
 from eventide.operators.watermarks import arrival_watermarks
@@ -493,3 +494,35 @@ SELECT window_end,
        || string_agg('No' || (rank - 1) || ': GoodsId=' || item_id || ' ViewCount=' || cnt || chr(10), '' ORDER BY rank)
        || repeat('=', 37) || chr(10) || chr(10) AS report
 FROM ranked GROUP BY window_end"""
+
+
+DAILY_VIEWS_SCHEMA = "day date, item_id bigint, pv bigint"
+
+
+def daily_item_views(lines: DataFrame) -> DataFrame:
+    """Views per UTC day and item of a batch of behaviour lines."""
+    return (
+        behavior_events(lines)
+        .where(F.col("behavior") == "pv")
+        .groupBy(epoch_day(F.col("sec")).alias("day"), "item_id")
+        .agg(F.count(F.lit(1)).alias("pv"))
+    )
+
+
+def merge_item_daily_counts(spark: SparkSession, table_path: str, batch_id: str, lines: DataFrame) -> bool:
+    """Upsert one batch of behaviour lines into the stored daily-views table: new (day, item)
+    pairs are inserted, existing ones get the batch's views added; a batch id merged before is
+    skipped, and a failed merge leaves the table unchanged."""
+    return upsert_batch(
+        spark, table_path, DAILY_VIEWS_SCHEMA, batch_id, daily_item_views(lines), add_counts(["day", "item_id"], "pv")
+    )
+
+
+def read_item_daily_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    return read_table_version(spark, table_path, DAILY_VIEWS_SCHEMA)
+
+
+ITEM_DAILY_COUNTS_MERGE_SQL = BEHAVIOR_ROWS_SQL + """
+SELECT CAST(make_timestamp((sec - ((sec % 86400) + 86400) % 86400) * 1000000) AS DATE) AS day, item_id,
+       count(*) AS pv
+FROM behavior_rows WHERE behavior = 'pv' GROUP BY 1, 2"""

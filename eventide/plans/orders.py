@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import epoch_day, floor_seconds
+from eventide.operators.merge import read_table_version, upsert_batch
 from eventide.operators.sequences import first_following
 from eventide.plans.logins import first_delivery
 from eventide.sources.tables import read_table
@@ -166,3 +167,68 @@ def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_events_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order events delivered more than once collapsed to their first delivery."""
     return first_delivery(order_events(spark, data_dir), ["order_id", "action", "time_s"])
+
+
+ORDER_STATUS_SCHEMA = (
+    "order_id bigint, events bigint, first_time timestamp, last_action string, last_time timestamp, last_seq bigint"
+)
+
+ORDER_STATUS_MERGE_SQL = """
+WITH latest AS (
+  SELECT order_id, action, time_s, seq,
+         row_number() OVER (PARTITION BY order_id ORDER BY time_s DESC, seq DESC) AS rn
+  FROM order_events WHERE action IS NOT NULL),
+totals AS (
+  SELECT order_id, count(*) AS events, make_timestamp(min(time_s) * 1000000) AS first_time
+  FROM order_events GROUP BY order_id)
+SELECT t.order_id, t.events, t.first_time, l.action AS last_action,
+       make_timestamp(l.time_s * 1000000) AS last_time, l.seq AS last_seq
+FROM totals t LEFT JOIN latest l ON l.order_id = t.order_id AND l.rn = 1"""
+
+
+def _latest(action: str, time_col: str, seq_col: str):
+    ordered = F.struct(F.col(time_col).alias("t"), F.col(seq_col).alias("s"), F.col(action).alias("a"))
+    return F.max(F.when(F.col(action).isNotNull(), ordered))
+
+
+def _status_columns():
+    return [
+        F.col("_latest.a").alias("last_action"),
+        F.col("_latest.t").alias("last_time"),
+        F.col("_latest.s").alias("last_seq"),
+    ]
+
+
+def order_status(events: DataFrame) -> DataFrame:
+    """Per order: rows, first event time, and the latest row (by time, then seq) with a
+    non-null action."""
+    per_order = events.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.timestamp_seconds(F.min("time_s")).alias("first_time"),
+        _latest("action", "time_s", "seq").alias("_latest"),
+    )
+    return per_order.select("order_id", "events", "first_time", *_status_columns()).withColumn(
+        "last_time", F.timestamp_seconds("last_time")
+    )
+
+
+def merge_order_status_tables(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge function: add event counts, keep the earliest first time and the newest latest row,
+    so an older batch never replaces a newer state."""
+    both = current.unionByName(batch)
+    merged = both.groupBy("order_id").agg(
+        F.sum("events").alias("events"),
+        F.min("first_time").alias("first_time"),
+        _latest("last_action", "last_time", "last_seq").alias("_latest"),
+    )
+    return merged.select("order_id", "events", "first_time", *_status_columns())
+
+
+def merge_order_status(spark: SparkSession, table_path: str, batch_id: str, events: DataFrame) -> bool:
+    """Upsert one batch of order events into the stored order-state table (idempotent per
+    batch id, all or nothing)."""
+    return upsert_batch(spark, table_path, ORDER_STATUS_SCHEMA, batch_id, order_status(events), merge_order_status_tables)
+
+
+def read_order_status(spark: SparkSession, table_path: str) -> DataFrame:
+    return read_table_version(spark, table_path, ORDER_STATUS_SCHEMA)
