@@ -30,7 +30,7 @@ DAY = 86400
 
 # Valid behaviour lines in DuckDB SQL over a ``behavior_lines`` view, shared by the reference
 # queries below: five or more comma-separated fields, fields 1-3 and 5 strict whole numbers.
-BEHAVIOR_ROWS_SQL = r"""
+VALID_BEHAVIOR_ROWS_CTE = r"""
 WITH bl_split AS (
   SELECT line_id, value, string_split(value, ',') AS f FROM behavior_lines
 ), bl_typed AS (
@@ -52,10 +52,10 @@ WITH bl_split AS (
     AND sec BETWEEN -9223372036854 AND 9223372036854
 )"""
 
-BEHAVIOR_INGEST_SQL = BEHAVIOR_ROWS_SQL + """
+BEHAVIOR_INGEST_SQL = VALID_BEHAVIOR_ROWS_CTE + """
 SELECT line_id, user_id, item_id, category_id, behavior, ts FROM behavior_rows"""
 
-BEHAVIOR_QUARANTINE_SQL = BEHAVIOR_ROWS_SQL + """
+BEHAVIOR_QUARANTINE_SQL = VALID_BEHAVIOR_ROWS_CTE + """
 SELECT b.line_id, b.value,
        CASE WHEN b.value = '' THEN 'empty'
             WHEN len(string_split(b.value, ',')) < 5 THEN 'too_few_fields'
@@ -64,7 +64,7 @@ FROM behavior_lines b ANTI JOIN behavior_rows r ON b.line_id = r.line_id"""
 
 
 def _window_top_sql(key: str, key_type: str, size: int, slide: int, n: int) -> str:
-    return BEHAVIOR_ROWS_SQL + f"""
+    return VALID_BEHAVIOR_ROWS_CTE + f"""
 , counts AS (
   SELECT sec - ((sec % {slide}) + {slide}) % {slide} + {slide} * g.i AS end_s, {key}, count(*) AS cnt
   FROM behavior_rows, range(1, {size // slide + 1}) AS g(i)
@@ -78,29 +78,29 @@ HOT_ITEMS_SQL = _window_top_sql("item_id", "BIGINT", HOUR, 300, 3)
 HOT_CATEGORIES_SQL = _window_top_sql("category_id", "INTEGER", HOUR, 300, 3)
 DAILY_TOP_ITEMS_SQL = _window_top_sql("item_id", "BIGINT", DAY, 2 * HOUR, 10)
 
-ITEM_WINDOW_COUNTS_SQL = BEHAVIOR_ROWS_SQL + """
+ITEM_WINDOW_COUNTS_SQL = VALID_BEHAVIOR_ROWS_CTE + """
 SELECT make_timestamp((sec - ((sec % 300) + 300) % 300 + 300 * g.i) * 1000000) AS window_end, item_id,
        count(*) AS cnt
 FROM behavior_rows, range(1, 13) AS g(i)
 WHERE behavior = 'pv' GROUP BY 1, 2"""
 
-HOURLY_BEHAVIOR_COUNTS_SQL = BEHAVIOR_ROWS_SQL + """
+HOURLY_BEHAVIOR_COUNTS_SQL = VALID_BEHAVIOR_ROWS_CTE + """
 SELECT make_timestamp((sec - ((sec % 3600) + 3600) % 3600) * 1000000) AS hour_start, behavior,
        count(*) AS cnt, count(DISTINCT user_id) AS users
 FROM behavior_rows GROUP BY 1, 2"""
 
-HOURLY_UNIQUE_VISITORS_SQL = BEHAVIOR_ROWS_SQL + """
+HOURLY_UNIQUE_VISITORS_SQL = VALID_BEHAVIOR_ROWS_CTE + """
 SELECT make_timestamp((sec - ((sec % 3600) + 3600) % 3600) * 1000000) AS hour_start,
        count(*) AS pv, count(DISTINCT user_id) AS uv
 FROM behavior_rows WHERE behavior = 'pv' GROUP BY 1"""
 
-ITEM_DAILY_FUNNEL_SQL = BEHAVIOR_ROWS_SQL + """
+ITEM_DAILY_FUNNEL_SQL = VALID_BEHAVIOR_ROWS_CTE + """
 SELECT CAST(make_timestamp((sec - ((sec % 86400) + 86400) % 86400) * 1000000) AS DATE) AS day, item_id,
        count(*) FILTER (WHERE behavior = 'pv') AS pv, count(*) FILTER (WHERE behavior = 'cart') AS cart,
        count(*) FILTER (WHERE behavior = 'fav') AS fav, count(*) FILTER (WHERE behavior = 'buy') AS buy
 FROM behavior_rows WHERE behavior IN ('pv', 'cart', 'fav', 'buy') GROUP BY 1, 2"""
 
-TOP_ITEMS_PER_CATEGORY_DAILY_SQL = BEHAVIOR_ROWS_SQL + """
+TOP_ITEMS_PER_CATEGORY_DAILY_SQL = VALID_BEHAVIOR_ROWS_CTE + """
 , counts AS (
   SELECT CAST(make_timestamp((sec - ((sec % 86400) + 86400) % 86400) * 1000000) AS DATE) AS day,
          category_id, item_id, count(*) AS cnt
@@ -110,7 +110,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY day, category_id ORDER BY cnt DE
       FROM counts)
 WHERE rank <= 3"""
 
-USER_DAILY_ACTIVITY_SQL = BEHAVIOR_ROWS_SQL + """
+USER_DAILY_ACTIVITY_SQL = VALID_BEHAVIOR_ROWS_CTE + """
 SELECT CAST(make_timestamp((sec - ((sec % 86400) + 86400) % 86400) * 1000000) AS DATE) AS day, user_id,
        count(*) AS events,
        count(*) FILTER (WHERE behavior = 'pv') AS pv, count(*) FILTER (WHERE behavior = 'cart') AS cart,
@@ -118,7 +118,7 @@ SELECT CAST(make_timestamp((sec - ((sec % 86400) + 86400) % 86400) * 1000000) AS
        count(DISTINCT item_id) AS items
 FROM behavior_rows GROUP BY 1, 2"""
 
-TRENDING_ITEMS_SQL = BEHAVIOR_ROWS_SQL + """
+TRENDING_ITEMS_SQL = VALID_BEHAVIOR_ROWS_CTE + """
 , counts AS (
   SELECT sec - ((sec % 300) + 300) % 300 + 300 * g.i AS end_s, item_id, count(*) AS cnt
   FROM behavior_rows, range(1, 13) AS g(i)
@@ -132,20 +132,20 @@ FROM (SELECT *, row_number() OVER (PARTITION BY end_s ORDER BY growth DESC, item
       FROM growth WHERE growth > 0)
 WHERE rank <= 3"""
 
-BOT_USERS_SQL = BEHAVIOR_ROWS_SQL + """
+BOT_USERS_SQL = VALID_BEHAVIOR_ROWS_CTE + """
 SELECT make_timestamp((sec - ((sec % 300) + 300) % 300 + 300 * g.i) * 1000000) AS window_end, user_id,
        count(*) AS cnt, count(DISTINCT item_id) AS items
 FROM behavior_rows, range(1, 13) AS g(i)
 WHERE behavior = 'pv' GROUP BY 1, 2 HAVING count(*) >= 100"""
 
-ITEM_CATEGORY_CONFLICTS_SQL = BEHAVIOR_ROWS_SQL + """
+ITEM_CATEGORY_CONFLICTS_SQL = VALID_BEHAVIOR_ROWS_CTE + """
 SELECT item_id, list_sort(list(DISTINCT category_id)) AS categories, count(*) AS lines
 FROM behavior_rows GROUP BY item_id HAVING count(DISTINCT category_id) >= 2"""
 
 BEHAVIOR_DEDUP_SQL = """
 SELECT value, min(line_id) AS first_line_id, count(*) AS copies FROM behavior_lines GROUP BY value"""
 
-USER_SESSIONS_SQL = BEHAVIOR_ROWS_SQL + """
+USER_SESSIONS_SQL = VALID_BEHAVIOR_ROWS_CTE + """
 , marked AS (
   SELECT *, CASE WHEN sec - lag(sec) OVER (PARTITION BY user_id ORDER BY sec) <= 1800 THEN 0 ELSE 1 END AS new_s
   FROM behavior_rows
@@ -157,7 +157,7 @@ SELECT user_id, make_timestamp(min(sec) * 1000000) AS session_start, make_timest
        count(*) FILTER (WHERE behavior = 'buy') AS buys
 FROM numbered GROUP BY user_id, sid"""
 
-VIEW_TO_BUY_CONVERSIONS_SQL = BEHAVIOR_ROWS_SQL + """
+VIEW_TO_BUY_CONVERSIONS_SQL = VALID_BEHAVIOR_ROWS_CTE + """
 SELECT b.line_id AS buy_line_id, b.user_id, b.item_id, b.ts AS buy_time,
        make_timestamp(max(v.sec) * 1000000) AS view_time, max(v.sec) IS NOT NULL AS converted
 FROM behavior_rows b LEFT JOIN behavior_rows v
@@ -522,7 +522,7 @@ def read_item_daily_counts(spark: SparkSession, table_path: str) -> DataFrame:
     return read_table_version(spark, table_path, DAILY_VIEWS_SCHEMA)
 
 
-ITEM_DAILY_COUNTS_MERGE_SQL = BEHAVIOR_ROWS_SQL + """
+ITEM_DAILY_COUNTS_MERGE_SQL = VALID_BEHAVIOR_ROWS_CTE + """
 SELECT CAST(make_timestamp((sec - ((sec % 86400) + 86400) % 86400) * 1000000) AS DATE) AS day, item_id,
        count(*) AS pv
 FROM behavior_rows WHERE behavior = 'pv' GROUP BY 1, 2"""

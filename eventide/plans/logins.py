@@ -84,8 +84,9 @@ def logins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def is_status(value: str) -> Column:
-    """Exact, case-sensitive status match; null never matches."""
-    return F.coalesce(F.col("status") == F.lit(value), F.lit(False))
+    """Exact, case-sensitive status match. A null status gives null, which a filter drops and
+    a count skips, and the predicate stays simple enough to be pushed into the Parquet scan."""
+    return F.col("status") == F.lit(value)
 
 
 def event_filter(spark: SparkSession, data_dir: str, status: str = "error") -> DataFrame:

@@ -59,7 +59,10 @@ def forecast_item_views(
 
     Returns ``item_id, hour_start, horizon, forecast``.
     """
-    start = F.lit(as_of) if as_of is not None else floor_seconds(plausible_end(views), HOUR) + HOUR
+    if as_of is None:
+        last = views.select(plausible_end(views)).first()[0]
+        as_of = last - last % HOUR + HOUR
+    start = F.lit(as_of)
     hist = views.where((F.col("sec") >= start - history_hours * HOUR) & (F.col("sec") < start)).select(
         "item_id", "sec", F.pmod(F.floor(F.col("sec") / HOUR), 24).cast("int").alias("hod"),
         (F.col("sec") >= start - 24 * HOUR).alias("recent"),
@@ -71,7 +74,7 @@ def forecast_item_views(
         F.count(F.lit(1)).alias("n"), F.count_if("recent").alias("recent")
     )
     global_hod = hist.groupBy("hod").agg(F.count(F.lit(1)).alias("g"))
-    global_share = global_hod.select("hod", (F.col("g") / F.sum("g").over(Window.partitionBy())).alias("g_share"))
+    global_share = global_hod.select("hod", (F.col("g") / hist.select(F.count(F.lit(1))).scalar()).alias("g_share"))
     item = per_hod.groupBy("item_id").agg(F.sum("n").alias("total"), F.sum("recent").alias("recent"))
     hours = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")
     grid = item.select("item_id", "total", "recent", hours).withColumn(

@@ -23,7 +23,7 @@ ORDER_COLUMNS = ["seq", "order_id", "action", "time_s"]
 OUTCOME_COLUMNS = ["order_id", "create_seq", "create_time", "pay_seq", "pay_time", "status", "code"]
 
 # Each create with its first later pay (by time, then seq), kept when less than 900 s later.
-ORDER_MATCHES_SQL = """
+ORDER_MATCHES_CTE = """
 WITH c AS (SELECT seq, order_id, time_s FROM order_events WHERE action = 'create'),
 p AS (SELECT seq, order_id, time_s FROM order_events WHERE action = 'pay'),
 cand AS (
@@ -35,19 +35,19 @@ m AS (SELECT c.order_id, c.seq AS create_seq, c.time_s AS ct,
              CASE WHEN x.pt - c.time_s < 900 THEN x.pt END AS pt
       FROM c LEFT JOIN (SELECT * FROM cand WHERE rn = 1) x ON x.create_seq = c.seq)"""
 
-ORDER_OUTCOMES_SQL = ORDER_MATCHES_SQL + """
+ORDER_OUTCOMES_SQL = ORDER_MATCHES_CTE + """
 SELECT order_id, create_seq, make_timestamp(ct * 1000000) AS create_time, pay_seq,
        make_timestamp(pt * 1000000) AS pay_time,
        CASE WHEN pay_seq IS NULL THEN 'Request-timed-out' ELSE 'Success' END AS status,
        CASE WHEN pay_seq IS NULL THEN 1 ELSE 0 END::INTEGER AS code
 FROM m"""
 
-ORDER_OUTCOMES_HOURLY_SQL = ORDER_MATCHES_SQL + """
+ORDER_OUTCOMES_HOURLY_SQL = ORDER_MATCHES_CTE + """
 SELECT make_timestamp((ct - ((ct % 3600) + 3600) % 3600) * 1000000) AS hour_start, count(*) AS creates,
        count(pay_seq) AS successes, count(*) - count(pay_seq) AS timeouts
 FROM m GROUP BY 1"""
 
-ORPHAN_PAYMENTS_SQL = ORDER_MATCHES_SQL + """
+ORPHAN_PAYMENTS_SQL = ORDER_MATCHES_CTE + """
 SELECT p.seq, p.order_id, make_timestamp(p.time_s * 1000000) AS pay_time,
        CASE WHEN p.order_id IN (SELECT order_id FROM c) THEN 'unmatched' ELSE 'no_create' END AS reason
 FROM p WHERE p.seq NOT IN (SELECT pay_seq FROM m WHERE pay_seq IS NOT NULL)"""
@@ -67,7 +67,8 @@ def order_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def is_action(value: str) -> Column:
-    return F.coalesce(F.col("action") == F.lit(value), F.lit(False))
+    """Exact, case-sensitive action match (null for a null action; pushed into the scan)."""
+    return F.col("action") == F.lit(value)
 
 
 def outcomes(events: DataFrame, within: int = PAY_TIMEOUT) -> DataFrame:

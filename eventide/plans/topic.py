@@ -13,7 +13,7 @@ from eventide.sources.topic import DEFAULT_TOPIC, decode_records, encode_records
 
 # Valid topic records in DuckDB SQL over a ``behavior_topic`` view: values decoded as UTF-8,
 # split on commas, the first five fields trimmed of spaces, tabs, CR and LF.
-TOPIC_ROWS_SQL = r"""
+VALID_TOPIC_ROWS_CTE = r"""
 WITH tp_split AS (
   SELECT "partition", "offset", "timestamp" AS record_time, string_split(decode(value), ',') AS f
   FROM behavior_topic WHERE value IS NOT NULL
@@ -35,12 +35,12 @@ WITH tp_split AS (
     AND sec BETWEEN -9223372036854 AND 9223372036854
 )"""
 
-BEHAVIOR_TOPIC_INGEST_SQL = TOPIC_ROWS_SQL + """
+BEHAVIOR_TOPIC_INGEST_SQL = VALID_TOPIC_ROWS_CTE + """
 SELECT "partition", "offset", user_id, item_id, category_id, behavior, make_timestamp(sec * 1000000) AS ts,
        record_time::TIMESTAMP AS record_time
 FROM valid_topic_rows"""
 
-HOT_ITEMS_FROM_TOPIC_SQL = TOPIC_ROWS_SQL + """
+HOT_ITEMS_FROM_TOPIC_SQL = VALID_TOPIC_ROWS_CTE + """
 , counts AS (
   SELECT sec - ((sec % 300) + 300) % 300 + 300 * g.i AS end_s, item_id, count(*) AS cnt
   FROM valid_topic_rows, range(1, 13) AS g(i) WHERE behavior = 'pv' GROUP BY 1, 2)
@@ -48,7 +48,7 @@ SELECT make_timestamp(end_s * 1000000) AS window_end, item_id, cnt, rank::INTEGE
 FROM (SELECT *, row_number() OVER (PARTITION BY end_s ORDER BY cnt DESC, item_id) AS rank FROM counts)
 WHERE rank <= 3"""
 
-TOPIC_DELIVERY_LAG_SQL = TOPIC_ROWS_SQL + """
+TOPIC_DELIVERY_LAG_SQL = VALID_TOPIC_ROWS_CTE + """
 , hours AS (
   SELECT "partition", epoch_us("timestamp") // 3600000000 AS h, count(*) AS records,
          count(*) - count(value) AS null_values

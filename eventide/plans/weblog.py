@@ -17,7 +17,7 @@ from eventide.sources.tables import read_table
 
 # Valid access log lines in DuckDB SQL over an ``access_log_lines`` view: split at single
 # spaces, at least 7 fields, field 4 a strict dd/MM/yyyy:HH:mm:ss time read as UTC.
-REQUEST_ROWS_SQL = r"""
+VALID_REQUEST_ROWS_CTE = r"""
 WITH al_split AS (
   SELECT line_id, value, string_split(value, ' ') AS f FROM access_log_lines
 ), request_rows AS (
@@ -30,10 +30,10 @@ WITH al_split AS (
     AND substr(f[4], 18, 2)::INTEGER < 60
 )"""
 
-ACCESS_LOG_INGEST_SQL = REQUEST_ROWS_SQL + """
+ACCESS_LOG_INGEST_SQL = VALID_REQUEST_ROWS_CTE + """
 SELECT line_id, ip, "user", make_timestamp(sec * 1000000) AS ts, method, url FROM request_rows"""
 
-ACCESS_LOG_QUARANTINE_SQL = REQUEST_ROWS_SQL + """
+ACCESS_LOG_QUARANTINE_SQL = VALID_REQUEST_ROWS_CTE + """
 SELECT a.line_id, a.value,
        CASE WHEN a.value = '' THEN 'empty'
             WHEN len(string_split(a.value, ' ')) < 7 THEN 'too_few_fields'
@@ -42,7 +42,7 @@ FROM access_log_lines a ANTI JOIN request_rows r ON a.line_id = r.line_id"""
 
 
 def _window_top_sql(key: str, size: int, slide: int, n: int) -> str:
-    return REQUEST_ROWS_SQL + f"""
+    return VALID_REQUEST_ROWS_CTE + f"""
 , counts AS (
   SELECT sec - ((sec % {slide}) + {slide}) % {slide} + {slide} * g.i AS end_s, {key}, count(*) AS cnt
   FROM request_rows, range(1, {size // slide + 1}) AS g(i)
@@ -56,16 +56,16 @@ HOT_URLS_SQL = _window_top_sql("url", 60, 5, 5)
 HOT_IPS_SQL = _window_top_sql("ip", 60, 5, 5)
 DAILY_TOP_URLS_SQL = _window_top_sql("url", 86400, 7200, 10)
 
-URL_WINDOW_COUNTS_SQL = REQUEST_ROWS_SQL + """
+URL_WINDOW_COUNTS_SQL = VALID_REQUEST_ROWS_CTE + """
 SELECT make_timestamp((sec - ((sec % 5) + 5) % 5 + 5 * g.i) * 1000000) AS window_end, url, count(*) AS cnt
 FROM request_rows, range(1, 13) AS g(i) WHERE method = 'GET' GROUP BY 1, 2"""
 
-URL_METHOD_HOURLY_SQL = REQUEST_ROWS_SQL + """
+URL_METHOD_HOURLY_SQL = VALID_REQUEST_ROWS_CTE + """
 SELECT make_timestamp((sec - ((sec % 3600) + 3600) % 3600) * 1000000) AS hour_start, method,
        count(*) AS requests, count(DISTINCT url) AS urls, count(DISTINCT ip) AS ips
 FROM request_rows GROUP BY 1, 2"""
 
-IP_REQUEST_BURSTS_SQL = REQUEST_ROWS_SQL + """
+IP_REQUEST_BURSTS_SQL = VALID_REQUEST_ROWS_CTE + """
 SELECT make_timestamp((sec - ((sec % 5) + 5) % 5 + 5 * g.i) * 1000000) AS window_end, ip,
        count(*) AS cnt, count(DISTINCT url) AS urls
 FROM request_rows, range(1, 13) AS g(i) WHERE method = 'GET' GROUP BY 1, 2 HAVING count(*) >= 20"""
