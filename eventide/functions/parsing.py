@@ -21,9 +21,12 @@ def field(parts: Column, position: int) -> Column:
     return F.get(parts, position - 1)
 
 
+WHITESPACE = " \t\r\n"
+
+
 def strip_ws(col: Column) -> Column:
-    """Remove spaces, tabs, CR and LF at both ends (Spark's ``trim`` only removes spaces)."""
-    return F.regexp_replace(col, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    """Remove spaces, tabs, CR and LF at both ends (plain ``trim`` only removes spaces)."""
+    return F.trim(col, F.lit(WHITESPACE))
 
 
 def whole_number_text(col: Column) -> Column:
@@ -34,3 +37,18 @@ def whole_number_text(col: Column) -> Column:
 def whole_number(col: Column, type_name: str = "bigint") -> Column:
     """Parse a strict whole number into ``type_name``; null when malformed or out of range."""
     return F.when(whole_number_text(col), strip_ws(col).try_cast(type_name))
+
+
+def checked_number(col: Column, type_name: str = "bigint") -> Column:
+    """Cast a field already known to be a whole number (by a line-level shape check); null only
+    when it does not fit ``type_name``."""
+    return strip_ws(col).try_cast(type_name)
+
+
+def once(columns: dict[str, Column]) -> Column:
+    """Generator producing ``columns`` as one output row per input row.
+
+    Filters on the generated columns stay above the generator, so expensive parse expressions
+    are evaluated exactly once per row instead of again inside every pushed-down predicate.
+    """
+    return F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()])))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions import field, strict_log_time
+from eventide.functions.parsing import once
 from eventide.sources.behavior import fail_on_malformed
 
 REQUEST_COLUMNS = ["line_id", "ip", "user", "ts", "method", "url"]
@@ -19,9 +20,15 @@ QUARANTINE_COLUMNS = ["line_id", "value", "reason"]
 
 
 def parse_access_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``ip, user, ts, method, url`` and ``reason`` (null for valid lines) to ``lines``."""
+    """Add ``ip, user, ts, method, url`` and ``reason`` (null for valid lines) to ``lines``.
+
+    The split array is computed in its own projection and the parsed fields come out of a
+    one-row generator, so each line is split and its time parsed once (see
+    :func:`eventide.sources.behavior.parse_behavior_lines`).
+    """
     value = F.col(value_col)
-    parts = F.split(value, " ", -1)
+    staged = lines.select("*", F.split(value, " ", -1).alias("_parts"))
+    parts = F.col("_parts")
     ts = strict_log_time(field(parts, 4))
     reason = (
         F.when(value.isNull(), F.lit("null_value"))
@@ -29,15 +36,15 @@ def parse_access_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
         .when(F.size(parts) < 7, F.lit("too_few_fields"))
         .when(ts.isNull(), F.lit("bad_time"))
     )
-    return lines.select(
-        "*",
-        field(parts, 1).alias("ip"),
-        field(parts, 2).alias("user"),
-        ts.alias("ts"),
-        field(parts, 6).alias("method"),
-        field(parts, 7).alias("url"),
-        reason.alias("reason"),
-    )
+    parsed = {
+        "ip": field(parts, 1),
+        "user": field(parts, 2),
+        "ts": ts,
+        "method": field(parts, 6),
+        "url": field(parts, 7),
+        "reason": reason,
+    }
+    return staged.select(*lines.columns, once(parsed))
 
 
 def requests(lines: DataFrame, on_error: str = "quarantine") -> DataFrame:

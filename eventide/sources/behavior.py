@@ -11,21 +11,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions import epoch_seconds_to_ts, field, strip_ws, whole_number
+from eventide.functions import epoch_seconds_to_ts, field, strip_ws
+from eventide.functions.parsing import WHITESPACE_CLASS, checked_number, once
 
 BEHAVIOR_COLUMNS = ["line_id", "user_id", "item_id", "category_id", "behavior", "ts"]
 QUARANTINE_COLUMNS = ["line_id", "value", "reason"]
 
 
-def _behavior_fields(value: Column, trim: bool) -> dict[str, Column]:
-    parts = F.split(value, ",", -1)
+# Shape of a valid line: whole numbers (optional sign and surrounding spaces, tabs, CR, LF)
+# in fields 1, 2, 3 and 5, any text without commas in field 4, then a comma or the end.
+_NUMBER = f"{WHITESPACE_CLASS}*[+-]?[0-9]+{WHITESPACE_CLASS}*"
+BEHAVIOR_LINE_SHAPE = f"^{_NUMBER},{_NUMBER},{_NUMBER},[^,]*,{_NUMBER}(,|$)"
+
+
+def _behavior_fields(value: Column, parts: Column, shaped: Column, trim: bool) -> dict[str, Column]:
     raw = [field(parts, i) for i in range(1, 6)]
-    if trim:
-        raw = [strip_ws(c) for c in raw]
-    user_id = whole_number(raw[0], "bigint")
-    item_id = whole_number(raw[1], "bigint")
-    category_id = whole_number(raw[2], "int")
-    seconds = whole_number(raw[4], "bigint")
+    user_id = F.when(shaped, checked_number(raw[0], "bigint"))
+    item_id = F.when(shaped, checked_number(raw[1], "bigint"))
+    category_id = F.when(shaped, checked_number(raw[2], "int"))
+    seconds = F.when(shaped, checked_number(raw[4], "bigint"))
     ts = epoch_seconds_to_ts(seconds)
     reason = (
         F.when(value.isNull(), F.lit("null_value"))
@@ -37,7 +41,7 @@ def _behavior_fields(value: Column, trim: bool) -> dict[str, Column]:
         "user_id": user_id,
         "item_id": item_id,
         "category_id": category_id,
-        "behavior": raw[3],
+        "behavior": strip_ws(raw[3]) if trim else raw[3],
         "ts": ts,
         "sec": seconds,
         "reason": reason,
@@ -47,11 +51,23 @@ def _behavior_fields(value: Column, trim: bool) -> dict[str, Column]:
 def parse_behavior_lines(lines: DataFrame, trim: bool = False, value_col: str = "value") -> DataFrame:
     """Add the typed behaviour fields and ``reason`` (null for valid lines) to ``lines``.
 
-    With ``trim`` each of the first five fields loses surrounding spaces, tabs, CR and LF
-    before validation, as topic producers pad fields; the behaviour keeps its case either way.
+    One anchored regular expression checks the shape of the whole line; fields are then cut
+    with ``split`` and cast, and a cast can only fail on overflow. The split array and the shape
+    flag are computed in a projection of their own (Catalyst keeps it separate because they are
+    used many times), and the parsed fields come out of a one-row ``inline`` generator, so a
+    later filter on ``reason`` is not pushed down and re-evaluated: each line is parsed once.
+
+    With ``trim`` the behaviour loses surrounding spaces, tabs, CR and LF, as topic producers
+    pad fields (numbers may carry whitespace either way); its case is kept.
     """
-    parsed = _behavior_fields(F.col(value_col), trim)
-    return lines.select("*", *[c.alias(name) for name, c in parsed.items()])
+    value = F.col(value_col)
+    staged = lines.select(
+        "*",
+        F.split(value, ",", -1).alias("_parts"),
+        F.coalesce(value.rlike(BEHAVIOR_LINE_SHAPE), F.lit(False)).alias("_shaped"),
+    )
+    parsed = _behavior_fields(value, F.col("_parts"), F.col("_shaped"), trim)
+    return staged.select(*lines.columns, once(parsed))
 
 
 def fail_on_malformed(parsed: DataFrame, what: str = "behaviour line", id_col: str = "line_id") -> DataFrame:
