@@ -123,6 +123,11 @@ def consecutive_alerts(attempts: DataFrame, within: int = 5) -> DataFrame:
     pairs = next_pairs(
         attempts, "user_id", is_status("error"), is_status("error"), within, carry=[], sec_col="time_s"
     )
+    return consecutive_alert_columns(pairs)
+
+
+def consecutive_alert_columns(pairs: DataFrame) -> DataFrame:
+    """Alert rows from ``next_pairs`` output over ``seq`` and ``time_s``."""
     return pairs.select(
         "user_id",
         F.col("first_seq"),

@@ -75,6 +75,11 @@ def outcomes(events: DataFrame, within: int = PAY_TIMEOUT) -> DataFrame:
     """One outcome per create: ``Success`` (code 0) with the first later pay if it is less than
     ``within`` seconds after, else ``Request-timed-out`` (code 1) with null pay columns."""
     matched = first_following(events, "order_id", is_action("create"), is_action("pay"), within, carry=[], sec_col="time_s")
+    return outcome_columns(matched)
+
+
+def outcome_columns(matched: DataFrame) -> DataFrame:
+    """Outcome rows from ``first_following`` output over ``seq`` and ``time_s``."""
     paid = F.col("second_seq").isNotNull()
     return matched.select(
         "order_id",

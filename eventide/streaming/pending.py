@@ -1,0 +1,150 @@
+"""Per-key patterns on streams with batch operators: undecided rows carried between micro-batches.
+
+``applyInPandasWithState`` calls Python once per key and micro-batch, which costs about a
+millisecond per key however little the key holds. Here each micro-batch instead runs the batch
+sequence operators of :mod:`eventide.operators.sequences` (JVM code, hot keys split into time
+buckets) over the rows still undecided from earlier batches plus the new rows, emits exactly the
+results that became final, and stores the rows that may still take part in a later result.
+
+Finality follows event time: the watermark is the largest event time seen minus the allowed
+lateness, rows at or behind the previous batch's watermark are dropped as late, and a row at or
+behind the watermark can no longer get a new neighbour. A result is emitted in the batch in
+which it becomes final, so every result comes out exactly once.
+
+State lives in ``<state_dir>/v<batch_id>`` (undecided rows and the event-time high mark). A
+micro-batch reads version ``batch_id - 1`` and writes its own version before committing its
+output, so a batch replayed after a failure recomputes the same output and state.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from eventide.operators.sequences import burst_flushes, first_following, next_pairs
+from eventide.streaming.markers import END_OF_INPUT_SECONDS
+
+META_SCHEMA = "max_sec bigint, wm bigint"
+
+# decide(rows, previous watermark or None, watermark) -> (results, rows to keep)
+Decide = Callable[[DataFrame, "int | None", int], "tuple[DataFrame, DataFrame]"]
+
+
+class PendingStateBatches:
+    """``foreachBatch`` target for a per-key pattern decided with batch operators.
+
+    ``rows_schema`` is the schema of the rows kept between batches; ``sec_col`` their event time
+    in epoch seconds. ``outputs`` maps output names to functions of the decided results.
+    """
+
+    def __init__(
+        self,
+        out_dir: str,
+        state_dir: str,
+        rows_schema: str,
+        decide: Decide,
+        lateness_seconds: int,
+        outputs: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+        sec_col: str = "time_s",
+    ):
+        self.out_dir = out_dir.rstrip("/")
+        self.state_dir = state_dir.rstrip("/")
+        self.rows_schema = rows_schema
+        self.decide = decide
+        self.lateness = lateness_seconds
+        self.outputs = outputs or {"result": lambda df: df}
+        self.sec_col = sec_col
+
+    def _previous(self, spark, batch_id: int):
+        if batch_id > 0:
+            try:
+                meta = spark.read.parquet(f"{self.state_dir}/v{batch_id - 1}/meta").first()
+                rows = spark.read.schema(self.rows_schema).parquet(f"{self.state_dir}/v{batch_id - 1}/rows")
+                return rows, meta["max_sec"], meta["wm"]
+            except AnalysisException:
+                pass
+        return spark.createDataFrame([], self.rows_schema), None, None
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        kept, prev_max, prev_wm = self._previous(spark, batch_id)
+        sec = F.col(self.sec_col)
+        batch_max = batch.agg(F.max(sec)).first()[0]
+        highs = [x for x in (prev_max, batch_max) if x is not None]
+        max_sec = max(highs) if highs else None
+        wm = None if max_sec is None else max_sec - self.lateness
+        fresh = batch.where(sec < END_OF_INPUT_SECONDS)
+        if prev_wm is not None:
+            fresh = fresh.where(sec > prev_wm)
+        rows = kept.unionByName(fresh.select(*kept.columns))
+        if wm is None:
+            results, keep = rows.limit(0), rows
+        else:
+            results, keep = self.decide(rows, prev_wm, wm)
+        results = results.persist()
+        try:
+            for name, output in self.outputs.items():
+                output(results).write.mode("overwrite").parquet(f"{self.out_dir}/data/{name}/batch_id={batch_id}")
+        finally:
+            results.unpersist()
+        keep.write.mode("overwrite").parquet(f"{self.state_dir}/v{batch_id}/rows")
+        spark.createDataFrame([(max_sec, wm)], META_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            f"{self.state_dir}/v{batch_id}/meta"
+        )
+        marker = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"))
+        marker.coalesce(1).write.mode("overwrite").parquet(f"{self.out_dir}/commits/batch={batch_id}")
+
+
+def _newly_final(col: Column, prev_wm, wm: int) -> Column:
+    final = col <= F.lit(wm)
+    return final if prev_wm is None else final & (col > F.lit(prev_wm))
+
+
+def decide_bursts(within: int, min_count: int, alert: Callable[[DataFrame], DataFrame]) -> Decide:
+    """Flush-timer bursts over failure rows (``user_id, time_s``)."""
+
+    def decide(rows: DataFrame, prev_wm, wm: int):
+        flushes = burst_flushes(rows, "user_id", within, min_count, sec_col="time_s")
+        results = alert(flushes.where(_newly_final(F.col("flush_sec"), prev_wm, wm)))
+        keep = rows.where(F.col("time_s") > F.lit(wm - 2 * within))
+        return results, keep
+
+    return decide
+
+
+def decide_pairs(first: Column, second: Column, within: int, alert: Callable[[DataFrame], DataFrame]) -> Decide:
+    """Strictly adjacent pairs over all rows of a key (``user_id, seq, status, time_s``)."""
+
+    def decide(rows: DataFrame, prev_wm, wm: int):
+        pairs = next_pairs(rows, "user_id", first, second, within, carry=[], sec_col="time_s")
+        results = alert(pairs.where(_newly_final(F.col("second_time_s"), prev_wm, wm)))
+        final = rows.where(F.col("time_s") <= F.lit(wm))
+        last = final.groupBy("user_id").agg(F.max(F.struct("time_s", "seq", *[c for c in rows.columns
+                                                                              if c not in ("user_id", "time_s", "seq")])).alias("_l"))
+        last = last.select("user_id", "_l.*").where(F.col("time_s") > F.lit(wm + 1 - within))
+        keep = rows.where(F.col("time_s") > F.lit(wm)).unionByName(last.select(*rows.columns))
+        return results, keep
+
+    return decide
+
+
+def decide_first_following(
+    first: Column, second: Column, within: int, result: Callable[[DataFrame], DataFrame], key: str = "order_id"
+) -> Decide:
+    """Each ``first`` row with the first later ``second`` row less than ``within`` seconds after."""
+
+    def decide(rows: DataFrame, prev_wm, wm: int):
+        matched = first_following(rows, key, first, second, within, carry=[], sec_col="time_s")
+        done = (F.col("second_time_s").isNotNull() & (F.col("second_time_s") <= F.lit(wm))) | (
+            F.col("first_time_s") + F.lit(within - 1) <= F.lit(wm)
+        )
+        results = result(matched.where(done))
+        open_firsts = matched.where(~done).select(F.col("first_seq").alias("seq"))
+        firsts = rows.where(F.coalesce(first, F.lit(False))).join(open_firsts, "seq", "left_semi")
+        seconds = rows.where(F.coalesce(second, F.lit(False)) & (F.col("time_s") > F.lit(wm - within)))
+        return results, firsts.unionByName(seconds)
+
+    return decide
