@@ -28,7 +28,7 @@ from eventide.sources.tables import read_table
 HOUR = 3600
 DAY = 86400
 
-# Valid behaviour lines in DuckDB SQL over a ``behavior_lines`` view, shared by the reference
+# Valid behaviour lines in DuckDB SQL over a ``behavior_lines`` view, shared by the SQL definitions
 # queries below: five or more comma-separated fields, fields 1-3 and 5 strict whole numbers.
 VALID_BEHAVIOR_ROWS_CTE = r"""
 WITH bl_split AS (
