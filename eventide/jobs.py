@@ -108,7 +108,7 @@ def run(spark: SparkSession, name: str, data_dir: str, out_dir: str, mode: str =
     """Write job ``name``'s result to ``<out_dir>/<name>`` and, for jobs over raw inputs, the
     inputs they set aside to ``<out_dir>/<name>_quarantine``."""
     if name == "order_outcomes":
-        orders.write_outcomes(orders.order_outcomes(spark, data_dir), f"{out_dir}/{name}")
+        orders.write_outcomes(orders.order_outcomes(spark, data_dir), f"{out_dir}/{name}", mode)
     else:
         JOBS[name](spark, data_dir).write.mode(mode).parquet(f"{out_dir}/{name}")
     if name in JOB_QUARANTINE:

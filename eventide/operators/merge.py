@@ -1,61 +1,51 @@
 """Idempotent, all-or-nothing upserts of batches into a stored table.
 
-The table is a folder of versions; each version ``v<N>`` holds the full table (``data``) and the
-ids of every batch merged so far (``batches``), and becomes visible only when its ``_COMMITTED``
-marker is created. Merging a batch reads the latest committed version, skips the batch if its id is
-already recorded, computes the new table with a distributed join, writes version ``N + 1`` and then
-creates the marker. A merge that fails before the marker leaves the previous version as the
-table; a later merge overwrites the unfinished folder. Where a table format with ``MERGE`` is
-available (Delta Lake, Iceberg) the same merge functions can feed it instead.
+The table is a folder of write-once attempts plus a commit log. Merging a batch reads the
+latest committed version, skips the batch if its id is already recorded there, computes the new
+table with a distributed aggregation, writes it and the list of merged batch ids into a fresh
+attempt folder, and then commits version ``N + 1`` by creating its marker, which names the
+attempt. A merge that fails before the marker leaves the previous version as the table; a marker
+is only ever created once, so of two concurrent merges of the same version one fails and
+nothing is lost. Nothing is overwritten or deleted; unread attempt folders of failed merges can
+be removed by a separate clean-up. Where a table format with ``MERGE`` is available (Delta
+Lake, Iceberg) the same merge functions can feed it instead.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MARKER = "_COMMITTED"
+COMMIT_SCHEMA = "version bigint, attempt string"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
-
-
-def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
-    """Versions of the table whose commit marker exists, ascending."""
-    fs, root = _fs(spark, table_path)
-    if not fs.exists(root):
-        return []
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit():
-            marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)
-            if fs.exists(marker):
-                versions.append(int(name[1:]))
-    return sorted(versions)
-
-
-def _version_path(table_path: str, version: int) -> str:
-    return f"{table_path.rstrip('/')}/v{version:010d}"
+def latest_commit(spark: SparkSession, table_path: str) -> tuple[int, str] | None:
+    """(version, attempt) of the latest committed version, or None for a new table."""
+    try:
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{table_path.rstrip('/')}/_commits")
+    except AnalysisException:
+        return None
+    row = commits.orderBy(F.col("version").desc()).first()
+    return (row["version"], row["attempt"]) if row else None
 
 
 def read_table_version(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
     """The latest committed table (empty with ``schema`` before the first merge)."""
-    versions = committed_versions(spark, table_path)
-    if not versions:
+    latest = latest_commit(spark, table_path)
+    if latest is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{_version_path(table_path, versions[-1])}/data")
+    return spark.read.schema(schema).parquet(f"{table_path.rstrip('/')}/{latest[1]}/data")
 
 
 def merged_batches(spark: SparkSession, table_path: str) -> DataFrame:
-    versions = committed_versions(spark, table_path)
-    if not versions:
+    latest = latest_commit(spark, table_path)
+    if latest is None:
         return spark.createDataFrame([], "batch_id string")
-    return spark.read.parquet(f"{_version_path(table_path, versions[-1])}/batches")
+    return spark.read.schema("batch_id string").parquet(f"{table_path.rstrip('/')}/{latest[1]}/batches")
 
 
 def upsert_batch(
@@ -70,19 +60,19 @@ def upsert_batch(
 
     Returns False when ``batch_id`` was merged before (nothing changes), True after a commit.
     """
-    versions = committed_versions(spark, table_path)
-    done = merged_batches(spark, table_path)
+    root = table_path.rstrip("/")
+    latest = latest_commit(spark, root)
+    done = merged_batches(spark, root)
     if done.where(F.col("batch_id") == batch_id).limit(1).count():
         return False
-    current = read_table_version(spark, table_path, schema)
-    version = (versions[-1] + 1) if versions else 1
-    target = _version_path(table_path, version)
-    merge(current, batch).write.mode("overwrite").parquet(f"{target}/data")
+    current = read_table_version(spark, root, schema)
+    attempt = uuid.uuid4().hex
+    merge(current, batch).write.parquet(f"{root}/{attempt}/data")
     ids = done.unionByName(spark.createDataFrame([(batch_id,)], "batch_id string"))
-    ids.coalesce(1).write.mode("overwrite").parquet(f"{target}/batches")
-    fs, marker = _fs(spark, f"{target}/{MARKER}")
-    if not fs.createNewFile(marker):
-        raise RuntimeError(f"version {version} of {table_path} was committed by another writer")
+    ids.coalesce(1).write.parquet(f"{root}/{attempt}/batches")
+    version = latest[0] + 1 if latest else 1
+    marker = spark.createDataFrame([(version, attempt)], COMMIT_SCHEMA)
+    marker.coalesce(1).write.mode("errorifexists").parquet(f"{root}/_commits/version={version}")
     return True
 
 

@@ -97,14 +97,14 @@ def split_outcomes(results: DataFrame) -> tuple[DataFrame, DataFrame]:
     return results.where(F.col("code") == 0), results.where(F.col("code") == 1)
 
 
-def write_outcomes(results: DataFrame, path: str) -> None:
+def write_outcomes(results: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write successes and timeouts as two tables, ``<path>/success`` and ``<path>/timeout``,
     from one computation of the outcomes (cached for the two writes)."""
     results = results.persist()
     try:
         successes, timeouts = split_outcomes(results)
-        successes.write.mode("overwrite").parquet(f"{path}/success")
-        timeouts.write.mode("overwrite").parquet(f"{path}/timeout")
+        successes.write.mode(mode).parquet(f"{path}/success")
+        timeouts.write.mode(mode).parquet(f"{path}/timeout")
     finally:
         results.unpersist()
 

@@ -1,0 +1,52 @@
+"""Write-once commits for micro-batch outputs.
+
+Each attempt at a batch writes to a fresh folder named by a random attempt id; the batch is
+committed when its marker, which names that attempt, is created. A marker is only ever created
+once, so a batch replayed after its commit is skipped, and folders of failed attempts are simply
+never read. Nothing is overwritten or deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MARKER_SCHEMA = "batch_id bigint, attempt string"
+
+
+def new_attempt() -> str:
+    return uuid.uuid4().hex
+
+
+def committed_attempt(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """The committed attempt of ``batch_id`` under ``root``, or None."""
+    try:
+        row = spark.read.schema(MARKER_SCHEMA).parquet(f"{root}/commits/batch={batch_id}").first()
+    except AnalysisException:
+        return None
+    return row["attempt"] if row else None
+
+
+def commit(spark: SparkSession, root: str, batch_id: int, attempt: str) -> None:
+    """Create the marker of ``batch_id``; fails if another attempt committed it first."""
+    marker = spark.createDataFrame([(batch_id, attempt)], MARKER_SCHEMA)
+    marker.coalesce(1).write.mode("errorifexists").parquet(f"{root}/commits/batch={batch_id}")
+
+
+def attempt_path(root: str, name: str, batch_id: int, attempt: str) -> str:
+    return f"{root}/data/{name}/batch_id={batch_id}/attempt={attempt}"
+
+
+def read_committed_output(spark: SparkSession, root: str, schema: str, name: str) -> DataFrame:
+    """Rows of output ``name`` from the committed attempt of every committed batch."""
+    try:
+        markers = spark.read.schema(MARKER_SCHEMA).parquet(f"{root}/commits")
+        data = spark.read.schema(f"{schema}, batch_id bigint, attempt string").parquet(f"{root}/data/{name}")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return data.join(F.broadcast(markers.select("batch_id", "attempt")), ["batch_id", "attempt"], "left_semi").drop(
+        "batch_id", "attempt"
+    )

@@ -11,20 +11,22 @@ lateness, rows at or behind the previous batch's watermark are dropped as late,
 behind the watermark can no longer get a new neighbour. A result is emitted in the batch in
 which it becomes final, so every result comes out exactly once.
 
-State lives in ``<state_dir>/v<batch_id>`` (undecided rows and the event-time high mark). A
-micro-batch reads version ``batch_id - 1`` and writes its own version before committing its
-output, so a batch replayed after a failure recomputes the same output and state.
+State lives in ``<state_dir>/v<batch_id>/<attempt>`` (undecided rows and the event-time high
+mark). A micro-batch reads the committed attempt of ``batch_id - 1``, writes its outputs and its
+state to fresh attempt folders, and commits output and state with one write-once marker, so a
+batch replayed after a failure recomputes the same output and state, and a committed batch is
+skipped (:mod:`eventide.streaming.commits`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.sequences import burst_flushes, first_following, next_pairs
+from eventide.streaming.commits import attempt_path, commit, committed_attempt, new_attempt
 from eventide.streaming.markers import END_OF_INPUT_SECONDS
 
 META_SCHEMA = "max_sec bigint, wm bigint"
@@ -59,17 +61,19 @@ class PendingStateBatches:
         self.sec_col = sec_col
 
     def _previous(self, spark, batch_id: int):
-        if batch_id > 0:
-            try:
-                meta = spark.read.parquet(f"{self.state_dir}/v{batch_id - 1}/meta").first()
-                rows = spark.read.schema(self.rows_schema).parquet(f"{self.state_dir}/v{batch_id - 1}/rows")
-                return rows, meta["max_sec"], meta["wm"]
-            except AnalysisException:
-                pass
-        return spark.createDataFrame([], self.rows_schema), None, None
+        attempt = committed_attempt(spark, self.out_dir, batch_id - 1) if batch_id > 0 else None
+        if attempt is None:
+            return spark.createDataFrame([], self.rows_schema), None, None
+        base = f"{self.state_dir}/v{batch_id - 1}/{attempt}"
+        meta = spark.read.schema(META_SCHEMA).parquet(f"{base}/meta").first()
+        rows = spark.read.schema(self.rows_schema).parquet(f"{base}/rows")
+        return rows, meta["max_sec"], meta["wm"]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if committed_attempt(spark, self.out_dir, batch_id) is not None:
+            return
+        attempt = new_attempt()
         kept, prev_max, prev_wm = self._previous(spark, batch_id)
         sec = F.col(self.sec_col)
         batch_max = batch.agg(F.max(sec)).first()[0]
@@ -87,15 +91,13 @@ class PendingStateBatches:
         results = results.persist()
         try:
             for name, output in self.outputs.items():
-                output(results).write.mode("overwrite").parquet(f"{self.out_dir}/data/{name}/batch_id={batch_id}")
+                output(results).write.parquet(attempt_path(self.out_dir, name, batch_id, attempt))
         finally:
             results.unpersist()
-        keep.write.mode("overwrite").parquet(f"{self.state_dir}/v{batch_id}/rows")
-        spark.createDataFrame([(max_sec, wm)], META_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            f"{self.state_dir}/v{batch_id}/meta"
-        )
-        marker = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"))
-        marker.coalesce(1).write.mode("overwrite").parquet(f"{self.out_dir}/commits/batch={batch_id}")
+        base = f"{self.state_dir}/v{batch_id}/{attempt}"
+        keep.write.parquet(f"{base}/rows")
+        spark.createDataFrame([(max_sec, wm)], META_SCHEMA).coalesce(1).write.parquet(f"{base}/meta")
+        commit(spark, self.out_dir, batch_id, attempt)
 
 
 def _newly_final(col: Column, prev_wm, wm: int) -> Column:
