@@ -1,4 +1,4 @@
-"""Connected components of a bipartite graph by min-label propagation on DataFrames."""
+"""Connected components of a bipartite graph by min-label propagation with pointer jumping."""
 
 from __future__ import annotations
 
@@ -12,10 +12,14 @@ def connected_components(edges: DataFrame, node_col: str, via_col: str) -> DataF
     """Label every ``node_col`` value with the smallest node of its component, where two nodes
     are connected when they share a ``via_col`` value (directly or through other nodes).
 
-    Each round moves labels node -> via -> node with two aggregations and stops when no label
-    changes, so the number of rounds follows the graph's diameter, not its size. Each round's
-    labels are checkpointed to the shared checkpoint folder, which cuts the lineage and lets a
-    lost executor's work be re-read rather than recomputed from the first round.
+    Each round moves labels node -> via -> node with two aggregations (partial aggregation keeps
+    a very shared ``via`` value cheap), then jumps pointers: a node whose label is another node
+    takes that node's label. Labels only decrease and always name a node of the same component,
+    so the fixed point is the component minimum; pointer jumping halves label chains, so the
+    number of rounds grows with the logarithm of the diameter rather than the diameter.
+
+    Each round's labels are checkpointed to the shared checkpoint folder, which cuts the lineage
+    and lets a lost executor's work be re-read rather than recomputed from the first round.
     Returns ``node_col, label``.
     """
     spark = edges.sparkSession
@@ -25,12 +29,17 @@ def connected_components(edges: DataFrame, node_col: str, via_col: str) -> DataF
     while True:
         via_label = edges.join(labels, node_col).groupBy(via_col).agg(F.min("label").alias("_vl"))
         proposed = edges.join(via_label, via_col).groupBy(node_col).agg(F.min("_vl").alias("_nl"))
-        updated = labels.join(proposed, node_col, "left").select(
+        moved = labels.join(proposed, node_col, "left").select(
             node_col, F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label"))).alias("label"),
-            (F.col("_nl") < F.col("label")).alias("_changed"),
+            F.coalesce(F.col("_nl") < F.col("label"), F.lit(False)).alias("_changed"),
         )
-        updated = updated.checkpoint()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select(node_col, "label")
+        parents = moved.select(F.col(node_col).alias("label"), F.col("label").alias("_parent_label"))
+        jumped = moved.join(parents, "label", "left").select(
+            node_col,
+            F.least(F.col("label"), F.coalesce(F.col("_parent_label"), F.col("label"))).alias("label"),
+            (F.col("_changed") | F.coalesce(F.col("_parent_label") < F.col("label"), F.lit(False))).alias("_changed"),
+        ).checkpoint()
+        changed = jumped.where(F.col("_changed")).limit(1).count()
+        labels = jumped.select(node_col, "label")
         if changed == 0:
             return labels

@@ -69,7 +69,8 @@ def test_connected_components_match_union_find(spark):
     rnd = random.Random(3)
     edges = sorted({(rnd.randint(1, 300), f"ip{rnd.randint(1, 220)}") for _ in range(400)})
     # a long chain needs many rounds of propagation
-    edges += [(1000 + i, f"chain{i}") for i in range(12)] + [(1001 + i, f"chain{i}") for i in range(12)]
+    edges += [(1000 + i, f"chain{i}") for i in range(40)] + [(1001 + i, f"chain{i}") for i in range(40)]
+    edges += [(3000 - i, f"down{i}") for i in range(30)] + [(2999 - i, f"down{i}") for i in range(30)]
     df = spark.createDataFrame(edges, "user_id bigint, ip string")
     got = dict((r["user_id"], r["label"]) for r in connected_components(df, "user_id", "ip").collect())
     assert got == _union_find(edges)
