@@ -33,6 +33,11 @@ PAIR_OUTPUT = (
 PAIR_STATE = "has_prev boolean, prev_sec long, prev_seq long, prev_err boolean, " \
              "buf_sec array<long>, buf_seq array<long>, buf_err array<boolean>"
 
+PAIR_BUCKET_STATE = (
+    "p_user array<long>, p_sec array<long>, p_seq array<long>, p_err array<boolean>, "
+    "b_user array<long>, b_sec array<long>, b_seq array<long>, b_err array<boolean>"
+)
+
 OUTCOME_OUTPUT = (
     "order_id long, create_seq long, create_time timestamp, pay_seq long, pay_time timestamp, "
     "status string, code int"
@@ -196,3 +201,61 @@ def outcome_handler(within: int = 900):
             })
 
     return handle
+
+
+def consecutive_bucket_handler(within: int = 5):
+    """Adjacent failure pairs for every user of one hash bucket at once.
+
+    Grouping by a bucket of users instead of by user turns thousands of per-key Python calls
+    per micro-batch into a few vectorised ones. The state holds, per user, the last final row
+    (the predecessor of the next row) and the rows not yet final. Rows are
+    (user_id, seq, status, time_s).
+    """
+
+    def handle(key, pdfs, state: GroupState):
+        wm = state.getCurrentWatermarkMs()
+        new = _rows(pdfs, ["user_id", "seq", "status", "time_s"])
+        if state.exists:
+            p_user, p_sec, p_seq, p_err, b_user, b_sec, b_seq, b_err = (list(x) for x in state.get)
+        else:
+            p_user, p_sec, p_seq, p_err, b_user, b_sec, b_seq, b_err = [], [], [], [], [], [], [], []
+        rows = pd.DataFrame({
+            "user": np.array(b_user + new["user_id"].astype("int64").tolist(), dtype="int64"),
+            "sec": np.array(b_sec + new["time_s"].astype("int64").tolist(), dtype="int64"),
+            "seq": np.array(b_seq + new["seq"].astype("int64").tolist(), dtype="int64"),
+            "err": np.array(b_err + (new["status"] == "error").tolist(), dtype=bool),
+        })
+        final_mask = rows["sec"].to_numpy() * 1000 <= wm
+        pending = rows[~final_mask]
+        carried = pd.DataFrame({"user": np.array(p_user, dtype="int64"), "sec": np.array(p_sec, dtype="int64"),
+                                "seq": np.array(p_seq, dtype="int64"), "err": np.array(p_err, dtype=bool)})
+        chain = pd.concat([carried, rows[final_mask]], ignore_index=True).sort_values(
+            ["user", "sec", "seq"], kind="mergesort"
+        )
+        user, sec = chain["user"].to_numpy(), chain["sec"].to_numpy()
+        seq, err = chain["seq"].to_numpy(), chain["err"].to_numpy()
+        if len(chain) > 1:
+            hit = (user[1:] == user[:-1]) & err[:-1] & err[1:] & (sec[1:] - sec[:-1] < within)
+        else:
+            hit = np.zeros(0, dtype=bool)
+        last = chain.groupby("user", sort=False).tail(1)
+        last = last[(last["sec"].to_numpy() + within) * 1000 > wm]
+        if len(pending) or len(last):
+            state.update((
+                last["user"].tolist(), last["sec"].tolist(), last["seq"].tolist(), last["err"].tolist(),
+                pending["user"].tolist(), pending["sec"].tolist(), pending["seq"].tolist(), pending["err"].tolist(),
+            ))
+            wake = [pending["sec"].min() * 1000] if len(pending) else []
+            wake += [(last["sec"].min() + within) * 1000] if len(last) else []
+            _set_timeout(state, min(wake))
+        elif state.exists:
+            state.remove()
+        if hit.any():
+            idx = np.nonzero(hit)[0]
+            yield pd.DataFrame({
+                "user_id": user[idx], "first_seq": seq[idx], "first_time": _to_ts(sec[idx]),
+                "second_seq": seq[idx + 1], "second_time": _to_ts(sec[idx + 1]),
+                "code": np.int32(500), "status": "error", "message": ALERT_MESSAGE,
+            })
+
+    return handle
