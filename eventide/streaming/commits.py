@@ -12,7 +12,6 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 MARKER_SCHEMA = "batch_id bigint, attempt string"
 
@@ -47,6 +46,5 @@ def read_committed_output(spark: SparkSession, root: str, schema: str, name: str
         data = spark.read.schema(f"{schema}, batch_id bigint, attempt string").parquet(f"{root}/data/{name}")
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    return data.join(F.broadcast(markers.select("batch_id", "attempt")), ["batch_id", "attempt"], "left_semi").drop(
-        "batch_id", "attempt"
-    )
+    committed = markers.select("batch_id", "attempt")
+    return data.join(committed, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
