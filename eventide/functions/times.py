@@ -51,10 +51,16 @@ def strict_log_time(text: Column) -> Column:
     return F.when(shaped & (second < 60), made)
 
 
-def utc_label(ts: Column, session_tz: str, pattern: str = "yyyy-MM-dd HH:mm:ss.S") -> Column:
-    """Format ``ts`` as UTC wall-clock text whatever the session time zone.
-
-    Years past 9999 print as plain digits (``58137-01-04 ...``); the formatter's leading
-    ``+`` for such years is removed.
-    """
-    return F.regexp_replace(F.date_format(F.to_utc_timestamp(ts, session_tz), pattern), "^\\+", "")
+def utc_label(ts: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss.S`` of ``ts`` in UTC, computed from epoch time so that no session
+    time zone (or its daylight-saving switches) can shift it. Years past 9999 print in full."""
+    micros = F.unix_micros(ts)
+    secs = F.floor(micros / F.lit(1_000_000))
+    day = F.date_from_unix_date(F.floor(secs / F.lit(86400)).cast("int"))
+    of_day = F.pmod(secs, F.lit(86400))
+    tenths = F.floor(F.pmod(micros, F.lit(1_000_000)) / F.lit(100_000))
+    return F.format_string(
+        "%04d-%02d-%02d %02d:%02d:%02d.%d",
+        F.year(day), F.month(day), F.dayofmonth(day),
+        F.floor(of_day / 3600), F.floor(F.pmod(of_day, F.lit(3600)) / 60), F.pmod(of_day, F.lit(60)), tenths,
+    )

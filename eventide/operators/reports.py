@@ -12,7 +12,6 @@ def leaderboard(
     ranked: DataFrame,
     line: Column,
     rule_width: int,
-    session_tz: str,
     blank_line_after: bool,
 ) -> DataFrame:
     """Render each window of ``ranked`` (``window_end``, ``rank`` and the columns ``line`` uses)
@@ -31,7 +30,7 @@ def leaderboard(
     report = F.concat(
         F.lit(rule),
         F.lit("Time: "),
-        utc_label(F.col("window_end"), session_tz),
+        utc_label(F.col("window_end")),
         F.lit("\n"),
         body,
         F.lit(rule + ("\n" if blank_line_after else "")),

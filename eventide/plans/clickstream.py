@@ -22,7 +22,6 @@ from eventide.operators.windows import (
     window_top_n,
 )
 from eventide.sources.behavior import behavior_events, behavior_quarantine as quarantine_lines, behaviors
-from eventide.session import session_time_zone
 from eventide.sources.tables import read_table
 
 HOUR = 3600
@@ -485,7 +484,7 @@ def late_rows(spark: SparkSession, data_dir: str, lateness: int = 300, size: int
 def hot_items_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hot items ranking as one text leaderboard per window (ranks from 0, 37-character
     rules, an empty line after each report)."""
-    return leaderboard(hot_items(spark, data_dir), item_report_line(), 37, session_time_zone(spark), True)
+    return leaderboard(hot_items(spark, data_dir), item_report_line(), 37, True)
 
 
 HOT_ITEMS_REPORT_SQL = "WITH ranked AS (" + HOT_ITEMS_SQL + """)

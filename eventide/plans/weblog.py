@@ -10,7 +10,6 @@ from eventide.functions import epoch_day, floor_seconds, ts_seconds
 from eventide.operators.reports import leaderboard, url_report_line
 from eventide.operators.windows import sliding_counts, sliding_counts_distinct, window_top_n
 from eventide.plans.clickstream import dedup_lines
-from eventide.session import session_time_zone
 from eventide.sources.access_log import access_log_quarantine as quarantine_lines
 from eventide.sources.access_log import parse_access_log, requests
 from eventide.sources.tables import read_table
@@ -133,7 +132,7 @@ def hot_urls_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_urls_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hot URLs ranking as one text leaderboard per window (ranks from 1, 21-character rules)."""
-    return leaderboard(hot_urls(spark, data_dir), url_report_line(), 21, session_time_zone(spark), False)
+    return leaderboard(hot_urls(spark, data_dir), url_report_line(), 21, False)
 
 
 def url_method_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

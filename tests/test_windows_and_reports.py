@@ -123,3 +123,15 @@ def test_trending_against_brute_force(spark, tmp_dir):
         F.unix_seconds("window_end"), "item_id", "cnt", "growth", "rank"
     ).collect()
     assert sorted(tuple(r) for r in got) == sorted(expected)
+
+
+def test_report_label_across_daylight_saving_switch(spark, tmp_dir):
+    # 2026-03-08 is a daylight-saving switch day in New York; labels stay in UTC
+    d = write_tables(spark, tmp_dir, behavior_lines=["1,10,1,pv,1772932000"])
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        labels = {r["report"].splitlines()[1] for r in clickstream.hot_items_report(spark, d).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert "Time: 2026-03-08 02:00:00.0" in labels and "Time: 2026-03-08 01:10:00.0" in labels
+    assert len(labels) == 12
