@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,11 +27,12 @@ from eventide.llm.storage import saved
 
 TRIGGER = 32
 STRETCH = 1 << 20
+TOGETHER = 16
 _PLACE = np.uint64(STRETCH - 1)
 
 
-def phrases(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, numbers of strings, trigger hashes and content hashes of the phrases of a text.
+def phrases(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Starts, numbers of strings, trigger offsets and hashes, and content hashes of the phrases of a text.
 
     A string's trigger is its run of ``TRIGGER`` bytes of least hash, the first of equals. Consecutive
     strings with one trigger make a phrase. Texts over ``STRETCH`` strings are cut in stretches, which
@@ -54,14 +56,26 @@ def phrases(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
         at = (least & _PLACE).astype(np.int64)
         starts = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
         counts = np.diff(np.append(starts, len(at)))
-        found.append((starts + offset, counts, grams[at[starts]], text.between(starts, starts + counts + length - 1)))
+        found.append((starts + offset, counts, at[starts] - starts, grams[at[starts]], text.between(starts, starts + counts + length - 1)))
     if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
     return tuple(np.concatenate(column) for column in zip(*found, strict=True))
 
 
+def packed_texts(rows: DataFrame, key: str, text: str) -> DataFrame:
+    """``id`` and ``packed``, the compressed text, which halves what joins move."""
+    def packed(keys: list, texts: list) -> dict:
+        return {"id": pa.array(keys), "packed": [zstandard.compress((value or "").encode(), 1) for value in texts]}
+
+    return map_texts(rows, key, text, packed, f"id {rows.schema[key].dataType.simpleString()}, packed binary")
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.uint8)
+
+
 def parse(rows: DataFrame, key: str, text: str, length: int) -> DataFrame:
-    """One row per phrase: id, start, n, trigger, content, ``sure`` (known to repeat an earlier one).
+    """One row per phrase: id, start, n, ahead (bytes up to the trigger), trigger, content, ``sure`` (known to repeat an earlier one).
 
     Repeats within the rows of one call are settled here, so that a phrase of very many copies reaches
     the shuffle once per call; they get a trigger of their own, which spreads them.
@@ -69,17 +83,17 @@ def parse(rows: DataFrame, key: str, text: str, length: int) -> DataFrame:
     def parsed(keys: list, texts: list) -> dict:
         cut = [phrases(text_bytes(value), length) for value in texts]
         ids = np.repeat(np.arange(len(keys)), [len(c[0]) for c in cut])
-        starts, counts, triggers, contents = (np.concatenate(column) for column in zip(*cut, strict=True))
+        starts, counts, ahead, triggers, contents = (np.concatenate(column) for column in zip(*cut, strict=True))
         place = np.argsort(np.array(keys), kind="stable").argsort(kind="stable")[ids]
         order = np.lexsort((starts, place, contents))
         sure = np.zeros(len(order), bool)
         sure[order[1:]] = contents[order[1:]] == contents[order[:-1]]
         triggers = np.where(sure, contents + starts.astype(np.uint64) * np.uint64(2 * STRETCH + 1) + ids.astype(np.uint64), triggers)
         return {"id": pa.array(keys).take(pa.array(ids)), "start": starts.astype(np.int32), "n": counts.astype(np.int32),
-                "trigger": triggers.view(np.int64), "content": contents.view(np.int64), "sure": sure}
+                "ahead": ahead.astype(np.int16), "trigger": triggers.view(np.int64), "content": contents.view(np.int64), "sure": sure}
 
     kind = rows.schema[key].dataType.simpleString()
-    return map_texts(rows, key, text, parsed, f"id {kind}, start int, n int, trigger long, content long, sure boolean")
+    return map_texts(rows, key, text, parsed, f"id {kind}, start int, n int, ahead short, trigger long, content long, sure boolean")
 
 
 def repeated_strings(rows: DataFrame, key: str, text: str, length: int) -> DataFrame:
@@ -88,23 +102,30 @@ def repeated_strings(rows: DataFrame, key: str, text: str, length: int) -> DataF
     told = parse(rows, key, text, length).withColumns({
         "again": F.col("sure") | (F.row_number().over(same) > 1),
         "open": F.min("content").over(alike) != F.max("content").over(alike)})
-    told = saved(told.where("again or open").select("id", "start", "n", "again"), "phrases")
+    told = saved(told.where("again or open").select("id", "start", "n", "ahead", "trigger", "again"), "phrases")
     whole = told.where("again").select("id", "start", "n")
 
     def suffixes(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            for k in range(batch.num_rows):
-                starts, counts = (np.array(batch.column(c)[k].as_py()) for c in (2, 3))
-                at = np.repeat(starts - np.append(0, np.cumsum(counts)[:-1]), counts) + np.arange(counts.sum())
-                hashes = Text(text_bytes(batch.column(1)[k].as_py())).between(at, at + length)
-                yield pa.RecordBatch.from_pydict({"id": pa.array([batch.column(0)[k].as_py()] * len(at)), "start": at.astype(np.int32), "string": hashes.view(np.int64)})
+            for row in (batch.slice(k, 1).to_pylist()[0] for k in range(batch.num_rows)):
+                starts, counts, ahead, triggers = (np.array([x[name] for x in row["open"]]) for name in ("start", "n", "ahead", "trigger"))
+                within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                at = np.repeat(starts, counts) + within
+                strings = Text(_unpacked(row["packed"])).between(at, at + length)
+                # Equal strings have their trigger equally far ahead, so they meet in the same spot.
+                spot = np.repeat(triggers, counts) + (np.repeat(ahead, counts) - within) // TOGETHER
+                cuts = np.flatnonzero(np.concatenate([[True], (spot[1:] != spot[:-1]) | (within[1:] == 0)]))
+                yield pa.RecordBatch.from_pydict({
+                    "id": pa.array([row["id"]] * len(cuts)), "start": at[cuts].astype(np.int32), "spot": spot[cuts],
+                    "strings": pa.ListArray.from_arrays(np.append(cuts, len(at)).astype(np.int32), strings.view(np.int64))})
 
     kind = rows.schema[key].dataType.simpleString()
-    unsure = told.where("not again").groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts"))
-    strings = saved(rows.select(F.col(key).alias("id"), F.col(text).alias("text")).join(unsure, "id")
-                    .mapInArrow(suffixes, f"id {kind}, start int, string long"), "suffixes")
-    earliest = strings.groupBy("string").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    single = strings.join(earliest, "string").where(F.struct("id", "start") != F.col("first")).select("id", "start", F.lit(1).alias("n"))
+    unsure = told.where("not again").groupBy("id").agg(F.collect_list(F.struct("start", "n", "ahead", "trigger")).alias("open"))
+    strings = packed_texts(rows, key, text).join(unsure, "id").mapInArrow(suffixes, f"id {kind}, start int, spot long, strings array<long>")
+    earlier = Window.partitionBy("spot", "string").orderBy("id", "start")
+    single = (strings.repartition("spot").select("id", "start", "spot", F.posexplode("strings").alias("k", "string"))
+              .select("id", (F.col("start") + F.col("k")).alias("start"), "spot", "string")
+              .withColumn("place", F.row_number().over(earlier)).where("place > 1").select("id", "start", F.lit(1).alias("n")))
     return whole.unionByName(single)
 
 
@@ -121,7 +142,7 @@ def without_repeats(rows: DataFrame, key: str = "doc_id", text: str = "text", le
     def cut(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
             for k in range(batch.num_rows):
-                data = text_bytes(batch.column(1)[k].as_py())
+                data = _unpacked(batch.column(1)[k].as_py())
                 edges = np.zeros(len(data) + 1, np.int64)
                 if batch.column(2)[k].is_valid:
                     starts, counts = (np.array(batch.column(c)[k].as_py()) for c in (2, 3))
@@ -133,7 +154,7 @@ def without_repeats(rows: DataFrame, key: str = "doc_id", text: str = "text", le
                     "n_removed": [int(gone.sum())], "n_spans": [int((gone & ~np.append(False, gone[:-1])[: len(gone)]).sum())]})
 
     kind = rows.schema[key].dataType.simpleString()
-    return (rows.select(F.col(key).alias("id"), F.col(text).alias("text")).join(runs, "id", "left")
+    return (packed_texts(rows, key, text).join(runs, "id", "left")
             .mapInArrow(cut, f"id {kind}, kept binary, n_bytes long, n_removed long, n_spans long").withColumnRenamed("id", key))
 
 
