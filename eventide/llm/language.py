@@ -76,6 +76,8 @@ def learn_languages(rows: DataFrame, text: str = "text", lang: str = "lang", key
     words = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1)).alias("word"))
              .groupBy("lang", "word").agg(F.count("*").alias("n")).persist())
     languages = sorted(row[0] for row in words.select("lang").distinct().collect())
+    if not languages:
+        return LanguageModel([], {}, {})
     sizes = F.explode(F.sequence(F.lit(1), F.least(F.lit(LONGEST_GRAM), F.length("word")))).alias("size")
     grams = (words.select("*", sizes)
              .select("lang", "n", F.explode(F.transform(
