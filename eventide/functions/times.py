@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 MAX_TIMESTAMP_SECONDS = 9_223_372_036_854
 
 # Strict access-log time: two-digit day, month, hour, minute, second and a four-digit year.
-LOG_TIME_SHAPE = "^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+LOG_TIME_SHAPE = "^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
 
 
 def epoch_seconds_to_ts(seconds: Column) -> Column:

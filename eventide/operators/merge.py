@@ -4,8 +4,8 @@ The table is a folder of write-once attempts plus a commit log. Merging a batch
 latest committed version, skips the batch if its id is already recorded there, computes the new
 table with a distributed aggregation, writes it and the list of merged batch ids into a fresh
 attempt folder, and then commits version ``N + 1`` by creating its marker, which names the
-attempt. A merge that fails before the marker leaves the previous version as the table; a marker
-is only ever created once, so of two concurrent merges of the same version one fails and
+attempt. A merge that stops before the marker leaves the previous version as the table; a marker
+appears whole, in one atomic step, and only once, so of two concurrent merges of the same version one fails and
 nothing is lost. Nothing is overwritten or deleted; unread attempt folders of failed merges can
 be removed by a separate clean-up. Where a table format with ``MERGE`` is available (Delta
 Lake, Iceberg) the same merge functions can feed it instead.
@@ -20,6 +20,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.streaming.commits import publish
+
 COMMIT_SCHEMA = "version bigint, attempt string"
 
 
@@ -72,7 +74,7 @@ def upsert_batch(
     ids.coalesce(1).write.parquet(f"{root}/{attempt}/batches")
     version = latest[0] + 1 if latest else 1
     marker = spark.createDataFrame([(version, attempt)], COMMIT_SCHEMA)
-    marker.coalesce(1).write.mode("errorifexists").parquet(f"{root}/_commits/version={version}")
+    publish(spark, marker, f"{root}/{attempt}/marker", f"{root}/_commits/version={version}")
     return True
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions import floor_seconds, ts_seconds
+from eventide.functions.times import MAX_TIMESTAMP_SECONDS
 
 
 def _as_list(keys: str | Sequence[str]) -> list[str]:
@@ -43,7 +44,7 @@ def sliding_counts(
 
     ``sec_col`` holds event times in epoch seconds.
 
-    Keys without events in a window have no row.
+    Keys without events in a window have no row, nor have windows that end past the last timestamp.
     """
     keys = _as_list(keys)
     panes = (
@@ -55,7 +56,7 @@ def sliding_counts(
         F.explode(F.sequence(F.col("_pane") + slide, F.col("_pane") + size, F.lit(slide))).alias("_end"),
         *keys,
         "_n",
-    )
+    ).where(F.col("_end") <= MAX_TIMESTAMP_SECONDS)
     return fanned.groupBy("_end", *keys).agg(F.sum("_n").alias(count_col)).select(
         F.timestamp_seconds("_end").alias("window_end"), *keys, count_col
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import epoch_day, floor_seconds
+from eventide.operators.counts import events_and_distinct
 from eventide.operators.merge import add_counts, read_table_version, upsert_batch
 from eventide.operators.reports import item_report_line, leaderboard
 from eventide.operators.sequences import latest_preceding, sessions
@@ -298,17 +299,12 @@ def hourly_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_user.groupBy("hour_start").agg(F.sum("_n").alias("pv"), F.count(F.lit(1)).alias("uv"))
 
 
-def hourly_unique_visitors_approx(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Page views and a HyperLogLog++ estimate of distinct viewers per UTC hour.
+def hourly_unique_visitors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views and distinct viewers per UTC hour.
 
-    ``rsd`` 0.005 keeps a 2% error four standard deviations away; the sketch is mergeable, so
-    the estimate is independent of row order and partitioning.
+    Counted exactly in two levels: a sketch misses a relative bound in hours with few viewers.
     """
-    return (
-        _views(spark, data_dir)
-        .groupBy(_hour_start().alias("hour_start"))
-        .agg(F.count(F.lit(1)).alias("pv"), F.approx_count_distinct("user_id", rsd).cast("double").alias("uv_estimate"))
-    )
+    return events_and_distinct(_views(spark, data_dir), {"hour_start": _hour_start()}, "user_id", "pv", "uv_estimate")
 
 
 def item_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -422,31 +418,23 @@ def view_to_buy_conversions(spark: SparkSession, data_dir: str, within: int = 36
 def heavy_hitter_items_approx(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Items holding at least ``share`` of all views, with their view counts.
 
-    One pass with a map-side partial count per item; the total is a scalar subquery, so no row
-    is ever paired with all others. The counts are exact, which meets any error bound.
+    Lines are read and counted once: the total is the sum of the counts per item, which share
+    their shuffle with it. The counts are exact, which meets any error bound.
     """
-    views = _views(spark, data_dir)
-    total = views.select(F.count(F.lit(1))).scalar()
-    counts = views.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n"))
+    counts = _views(spark, data_dir).groupBy("item_id").agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.select(F.sum("_n")).scalar()
     return counts.where(F.col("_n") >= F.lit(share) * total).select(
         "item_id", F.col("_n").cast("double").alias("est_cnt")
     )
 
 
-def item_distinct_viewers_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Views and an HyperLogLog++ estimate of distinct viewers per item and UTC day.
+def item_distinct_viewers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views and distinct viewers per item and UTC day.
 
-    ``rsd`` 0.01 keeps the 5% bound five standard deviations away; small groups are counted
-    almost exactly by the sketch's linear-counting range.
+    Counted exactly in two levels: most items have few viewers, where a sketch costs more and errs.
     """
-    return (
-        _views(spark, data_dir)
-        .groupBy(epoch_day(F.col("sec")).alias("day"), "item_id")
-        .agg(
-            F.count(F.lit(1)).alias("views"),
-            F.approx_count_distinct("user_id", rsd).cast("double").alias("viewers_estimate"),
-        )
-    )
+    keys = {"day": epoch_day(F.col("sec")), "item_id": F.col("item_id")}
+    return events_and_distinct(_views(spark, data_dir), keys, "user_id", "views", "viewers_estimate")
 
 
 # ---------------------------------------------------------------- late data

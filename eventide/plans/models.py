@@ -26,15 +26,22 @@ from eventide.plans.weblog import _requests
 
 HOUR = 3600
 DAY = 86400
-# Event times further than this from the median are treated as clock errors when choosing a
-# cutoff (for example times written in milliseconds).
-PLAUSIBLE_SPAN = 30 * DAY
+# A pause this long separates the data from times written by wrong clocks.
+LONG_PAUSE = 30 * DAY
 
 
 def plausible_end(df: DataFrame, sec_col: str = "sec") -> Column:
-    """Scalar subquery: the latest event time within ``PLAUSIBLE_SPAN`` of the median time."""
-    median = df.select(F.percentile_approx(sec_col, 0.5, 10_000)).scalar()
-    return df.where(F.abs(F.col(sec_col) - median) <= PLAUSIBLE_SPAN).select(F.max(sec_col)).scalar()
+    """Scalar subquery: the latest event time of the longest stretch of hours without a long pause.
+
+    Stretches are compared by their events, so a few times far ahead, such as milliseconds read as
+    seconds, don't move the end, however long the data are. One row per hour is put in order.
+    """
+    hours = df.groupBy(F.floor(F.col(sec_col) / HOUR).alias("hour")).agg(F.count("*").alias("n"), F.max(sec_col).alias("last"))
+    in_order = Window.orderBy("hour")
+    starts = F.coalesce(F.col("hour") - F.lag("hour").over(in_order) > LONG_PAUSE // HOUR, F.lit(False)).cast("int")
+    stretches = hours.withColumn("starts", starts).withColumn("stretch", F.sum("starts").over(in_order))
+    ends = stretches.groupBy("stretch").agg(F.sum("n").alias("n"), F.max("last").alias("last"))
+    return ends.select(F.max_by("last", "n")).scalar()
 
 
 # ---------------------------------------------------------------- item view forecast
@@ -43,12 +50,12 @@ def plausible_end(df: DataFrame, sec_col: str = "sec") -> Column:
 def forecast_item_views(
     views: DataFrame,
     horizon: int = 24,
-    top_items: int = 100,
+    min_views: int = 50,
     history_hours: int = 7 * 24,
     as_of: int | None = None,
     shrinkage: float = 200.0,
 ) -> DataFrame:
-    """Hourly view forecasts for the ``top_items`` most viewed items over the next ``horizon``
+    """Hourly view forecasts for every item with ``min_views`` or more in the history, for ``horizon``
     hours after ``as_of`` (epoch seconds, on an hour; default: the hour after the last regular
     event).
 
@@ -67,9 +74,7 @@ def forecast_item_views(
         "item_id", "sec", F.pmod(F.floor(F.col("sec") / HOUR), 24).cast("int").alias("hod"),
         (F.col("sec") >= start - 24 * HOUR).alias("recent"),
     )
-    popular = hist.groupBy("item_id").agg(F.count(F.lit(1)).alias("total")).orderBy(
-        F.col("total").desc(), F.col("item_id")
-    ).limit(top_items)
+    popular = hist.groupBy("item_id").agg(F.count(F.lit(1)).alias("total")).where(F.col("total") >= min_views)
     per_hod = hist.join(popular.select("item_id"), "item_id").groupBy("item_id", "hod").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("recent").alias("recent")
     )
@@ -96,7 +101,7 @@ def forecast_item_views(
 
 
 def item_view_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next-24-hour hourly view forecasts for the 100 most viewed items."""
+    """Next-24-hour hourly view forecasts for all items with 50 views or more in a week."""
     return forecast_item_views(_views(spark, data_dir))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import epoch_day, floor_seconds, ts_seconds
+from eventide.operators.counts import events_and_distinct
 from eventide.operators.reports import leaderboard, url_report_line
 from eventide.operators.windows import sliding_counts, sliding_counts_distinct, window_top_n
 from eventide.plans.clickstream import dedup_lines
@@ -150,13 +151,10 @@ def ip_request_bursts(spark: SparkSession, data_dir: str, min_requests: int = 20
     return counted.select("window_end", "ip", "cnt", F.col("distinct").alias("urls"))
 
 
-def url_distinct_ips_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """GETs and an HyperLogLog++ estimate of distinct client IPs per URL and UTC day."""
-    return (
-        _gets(spark, data_dir)
-        .groupBy(epoch_day(F.col("sec")).alias("day"), "url")
-        .agg(F.count(F.lit(1)).alias("requests"), F.approx_count_distinct("ip", rsd).cast("double").alias("ips_estimate"))
-    )
+def url_distinct_ips_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GETs and distinct client IPs per URL and UTC day, counted exactly in two levels."""
+    keys = {"day": epoch_day(F.col("sec")), "url": F.col("url")}
+    return events_and_distinct(_gets(spark, data_dir), keys, "ip", "requests", "ips_estimate")
 
 
 def access_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Write-once commits for micro-batch outputs.
 
 Each attempt at a batch writes to a fresh folder named by a random attempt id; the batch is
-committed when its marker, which names that attempt, is created. A marker is only ever created
-once, so a batch replayed after its commit is skipped, and folders of failed attempts are simply
+committed when its marker, which names that attempt, appears. The marker is written elsewhere and
+renamed in one atomic step, so a stop leaves either no marker or a whole one, and only one attempt
+can take its place. So a batch replayed after its commit is skipped, and folders of failed attempts are simply
 never read. Nothing is overwritten or deleted.
 """
 
@@ -29,10 +30,23 @@ def committed_attempt(spark: SparkSession, root: str, batch_id: int) -> str | No
     return row["attempt"] if row else None
 
 
+def publish(spark: SparkSession, marker: DataFrame, staged: str, target: str) -> None:
+    """Write ``marker`` to the fresh folder ``staged`` and rename that to ``target`` in one step.
+
+    Fails if ``target`` exists, which leaves what is there as it was.
+    """
+    marker.coalesce(1).write.parquet(staged)
+    fs, gateway = spark._jvm.org.apache.hadoop.fs, spark.sparkContext._gateway
+    source, place = fs.Path(staged), fs.Path(target)
+    context = fs.FileContext.getFileContext(source.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.mkdir(place.getParent(), None, True)
+    context.rename(source, place, gateway.new_array(getattr(fs, "Options$Rename"), 0))
+
+
 def commit(spark: SparkSession, root: str, batch_id: int, attempt: str) -> None:
     """Create the marker of ``batch_id``; fails if another attempt committed it first."""
     marker = spark.createDataFrame([(batch_id, attempt)], MARKER_SCHEMA)
-    marker.coalesce(1).write.mode("errorifexists").parquet(f"{root}/commits/batch={batch_id}")
+    publish(spark, marker, f"{root}/staged/{attempt}", f"{root}/commits/batch={batch_id}")
 
 
 def attempt_path(root: str, name: str, batch_id: int, attempt: str) -> str:

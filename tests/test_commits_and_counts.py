@@ -1,0 +1,59 @@
+"""Commits that survive a stop at any point, exact distinct counts, and times at the edge of the range."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from eventide.functions.times import MAX_TIMESTAMP_SECONDS, strict_log_time
+from eventide.operators.counts import events_and_distinct
+from eventide.operators.merge import add_counts, read_table_version, upsert_batch
+from eventide.operators.windows import sliding_counts
+from eventide.plans.models import plausible_end
+from eventide.streaming import commits
+
+
+def test_stop_while_a_marker_is_written(spark, tmp_dir):
+    """What a stopped attempt leaves behind is outside the commit log, and the next attempt commits."""
+    spark.range(1).write.parquet(f"{tmp_dir}/staged/stopped/_temporary/0")
+    assert commits.committed_attempt(spark, tmp_dir, 0) is None
+    commits.commit(spark, tmp_dir, 0, "second")
+    assert commits.committed_attempt(spark, tmp_dir, 0) == "second"
+    with pytest.raises(Exception, match="(?i)exist"):
+        commits.commit(spark, tmp_dir, 0, "third")
+    assert commits.committed_attempt(spark, tmp_dir, 0) == "second"
+
+
+def test_two_merges_of_one_version(spark, tmp_dir):
+    """A merge that another one overtakes fails and can be repeated; no batch is lost."""
+    schema, table = "k int, n bigint", f"{tmp_dir}/table"
+    batch = lambda k: spark.createDataFrame([(k, 1)], schema)
+
+    def overtaken(current, new):
+        upsert_batch(spark, table, schema, "b", batch(2), add_counts(["k"], "n"))
+        return add_counts(["k"], "n")(current, new)
+
+    with pytest.raises(Exception, match="(?i)exist"):
+        upsert_batch(spark, table, schema, "a", batch(1), overtaken)
+    assert upsert_batch(spark, table, schema, "a", batch(1), add_counts(["k"], "n"))
+    assert sorted(map(tuple, read_table_version(spark, table, schema).collect())) == [(1, 1), (2, 1)]
+
+
+def test_distinct_counts_of_small_groups(spark):
+    rows = [(g, u) for g in range(2, 51) for u in range(g) for _ in range(2)] + [(2, None)]
+    got = events_and_distinct(spark.createDataFrame(rows, "g int, u int"), {"g": F.col("g")}, "u", "events", "users")
+    assert {r.g: (r.events, r.users) for r in got.collect()} == {g: (2 * g + (g == 2), float(g)) for g in range(2, 51)}
+
+
+def test_log_time_followed_by_a_line_break(spark):
+    times = spark.createDataFrame([("17/05/2015:10:05:03",), ("17/05/2015:10:05:03\r",), ("17/05/2015:10:05:03\n",)], "t string")
+    assert [r[0] is None for r in times.select(strict_log_time(F.col("t"))).collect()] == [False, True, True]
+
+
+def test_windows_at_the_end_of_time(spark):
+    events = spark.createDataFrame([(1, MAX_TIMESTAMP_SECONDS), (1, 0)], "k int, sec bigint")
+    assert sliding_counts(events, "k", 3600, 300).count() == 12
+
+
+def test_end_of_a_year_of_data_with_one_wrong_clock(spark):
+    hours = spark.range(365 * 24).select((F.col("id") * 3600).alias("sec"))
+    rows = hours.union(spark.createDataFrame([(1_772_000_000_000,)], "sec bigint"))
+    assert rows.select(plausible_end(rows)).first()[0] == (365 * 24 - 1) * 3600
