@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from eventide.llm.documents import read_documents
+from eventide.llm.tokens import MOST_TOKENS, kept_in_worker
 
 #: How texts are split before merging, as the vocabulary's publisher defines it.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-_live: dict[str, "Encoder"] = {}
 
 
 class PerfectHash:
@@ -61,12 +61,12 @@ class PerfectHash:
 
 
 class Encoder:
-    """Encodes texts to little-endian ids; those of up to ``most`` pre-tokens are remembered."""
+    """Encodes texts to little-endian ids; those of up to ``MOST_TOKENS`` pre-tokens are remembered."""
 
-    def __init__(self, ranks: bytes, most: int = 1_500_000):
+    def __init__(self, ranks: bytes):
         pairs = [line.split() for line in ranks.splitlines() if line]
         self.ids = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.whole, self.most = PerfectHash([*self.ids]), most
+        self.whole = PerfectHash([*self.ids])
         self.numbers = [self.ids[key] for key in self.whole.keys]
         self.bytes = {rank: token for token, rank in self.ids.items()}
         self.split = regex.compile(PATTERN).findall
@@ -105,11 +105,13 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         pieces = self.split(text)
-        if len(self.known) > self.most:
-            self.known.clear()
-        for piece in set(pieces).difference(self.known):
-            self.known[piece] = self.packed(piece)
-        return b"".join(map(self.known.__getitem__, pieces))
+        new = set(pieces).difference(self.known)
+        self.known.update((piece, self.packed(piece)) for piece in new)
+        ids = b"".join(map(self.known.__getitem__, pieces))
+        if len(self.known) > MOST_TOKENS:
+            for piece in new:
+                del self.known[piece]
+        return ids
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -126,10 +128,7 @@ class ByteBPE:
         self.key = uuid.uuid4().hex
 
     def _encoder(self) -> Encoder:
-        if self.key not in _live:
-            _live.clear()
-            _live[self.key] = Encoder(self.ranks)
-        return _live[self.key]
+        return kept_in_worker(self.key, lambda: Encoder(self.ranks))
 
     def encode(self, text: Column) -> Column:
         """Ids of whole texts as little-endian unsigned 32-bit integers in binary; null gives none."""

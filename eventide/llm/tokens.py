@@ -1,28 +1,30 @@
-"""Per-token numbers that each Python worker computes once and adds up over whole texts."""
+"""What each Python worker remembers about tokens, so that frequent ones are worked out once."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import TypeVar
 
 import numpy as np
 
-_live: dict[str, "TokenSums"] = {}
+#: Tokens that a worker remembers; any further ones are worked out whenever they occur.
+MOST_TOKENS = 600_000
+T = TypeVar("T")
+_live: dict[str, object] = {}
 
 
 class TokenSums:
     """Adds up what ``compute`` returns for each token, asking it once for each distinct one.
 
-    Past ``most`` tokens it starts anew, which bounds its memory and changes no result.
+    It remembers ``MOST_TOKENS``, which bounds its memory and changes no result.
     """
 
-    def __init__(self, width: int, compute: Callable[[str], Sequence[float]], most: int = 1_500_000):
-        self.compute, self.most, self.rows = compute, most, np.zeros((1024, width))
+    def __init__(self, width: int, compute: Callable[[str], Sequence[float]]):
+        self.compute, self.rows = compute, np.zeros((1024, width))
         self.row_of: dict[str, int] = {}
 
     def _learn(self, tokens: set[str]) -> None:
-        if len(self.row_of) > self.most:
-            self.row_of.clear()
-        for token in tokens.difference(self.row_of):
+        for token in tokens:
             row = len(self.row_of)
             if row == len(self.rows):
                 self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
@@ -34,13 +36,17 @@ class TokenSums:
         tokens, out = text.split(), np.zeros(self.rows.shape[1])
         for k in range(0, len(tokens), step):
             part = tokens[k: k + step]
-            self._learn(set(part))
+            new = set(part).difference(self.row_of)
+            self._learn(new)
             out += self.rows[[*map(self.row_of.__getitem__, part)]].sum(axis=0)
+            if len(self.row_of) > MOST_TOKENS:
+                for token in new:
+                    del self.row_of[token]
         return out
 
 
-def kept_in_worker(key: str, make: Callable[[], TokenSums]) -> TokenSums:
-    """The worker's table for the model named ``key``; another model's table makes room for it."""
+def kept_in_worker(key: str, make: Callable[[], T]) -> T:
+    """The worker's table for the model named ``key``; any other model's table makes room for it."""
     if key not in _live:
         _live.clear()
         _live[key] = make()
