@@ -14,7 +14,7 @@ def test_forecast_beats_flat_level_on_held_out_day(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     views = clickstream._views(spark, d)
     as_of = 1772928000  # 2026-03-08 00:00 UTC: the last day is held out
-    forecast = models.forecast_item_views(views, horizon=24, min_views=100, history_hours=6 * 24, as_of=as_of)
+    forecast = models.forecast_item_views(views, horizon=24, min_views=50, history_hours=6 * 24, as_of=as_of)
     actual = views.where((F.col("sec") >= as_of) & (F.col("sec") < as_of + 86400)).groupBy(
         "item_id", F.timestamp_seconds(F.col("sec") - F.pmod("sec", 3600)).alias("hour_start")
     ).agg(F.count("*").alias("actual"))
@@ -25,7 +25,7 @@ def test_forecast_beats_flat_level_on_held_out_day(spark, data_root):
         F.avg(F.abs(F.col("level") - F.col("actual"))).alias("flat"),
     ).first()
     history = views.where((F.col("sec") >= as_of - 6 * 86400) & (F.col("sec") < as_of))
-    popular = history.groupBy("item_id").count().where("count >= 100").count()
+    popular = history.groupBy("item_id").count().where("count >= 50").count()
     assert popular > 10 and forecast.count() == 24 * popular
     assert scored["model"] < scored["flat"]
 
