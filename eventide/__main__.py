@@ -1,4 +1,7 @@
-"""Command line: ``python -m eventide <job> <data_dir> <out_dir>`` or ``python -m eventide --list``."""
+"""Command line: ``python -m eventide <job> <data_dir> <out_dir>`` or ``python -m eventide --list``.
+
+A stream job (names ending in ``_stream``) watches ``data_dir`` for Parquet files and runs until stopped.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +9,7 @@ import argparse
 
 from eventide.jobs import JOBS, run
 from eventide.session import build_session
+from eventide.streaming.live import STREAMS, start_stream
 
 
 def main() -> None:
@@ -16,12 +20,20 @@ def main() -> None:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default from spark-submit")
     parser.add_argument("--mode", default="errorifexists", help="write mode for existing outputs")
+    parser.add_argument("--lateness", default=None, help='how late a stream\'s rows may come, e.g. "10 seconds"')
+    parser.add_argument("--once", action="store_true", help="stop a stream job when it has read all there is")
     args = parser.parse_args()
     if args.list or not args.job:
         for name, fn in sorted(JOBS.items()):
             print(f"{name:34s} {(fn.__doc__ or '').strip().splitlines()[0]}")
+        for name, job in sorted(STREAMS.items()):
+            print(f"{name:34s} {job.about}")
         return
     spark = build_session(args.master)
+    if args.job in STREAMS:
+        for query in start_stream(spark, args.job, args.data_dir, args.out_dir, args.lateness, args.once):
+            query.awaitTermination()
+        return
     run(spark, args.job, args.data_dir, args.out_dir, args.mode)
 
 

@@ -39,6 +39,8 @@ JOBS: dict[str, Job] = {
     "heavy_hitter_items_approx": clickstream.heavy_hitter_items_approx,
     "item_distinct_viewers_approx": clickstream.item_distinct_viewers_approx,
     "late_rows": clickstream.late_rows,
+    "user_retention": clickstream.user_retention,
+    "abandoned_carts": clickstream.abandoned_carts,
     # web access log
     "access_log_ingest": weblog.access_log_ingest,
     "access_log_quarantine": weblog.access_log_quarantine,
@@ -69,6 +71,7 @@ JOBS: dict[str, Job] = {
     "login_events_dedup": logins.login_events_dedup,
     "ip_failure_spread": logins.ip_failure_spread,
     "shared_ip_user_clusters": logins.shared_ip_user_clusters,
+    "purchases_after_login_attack": logins.purchases_after_login_attack,
     # orders
     "order_outcomes": orders.order_outcomes,
     "order_outcomes_hourly": orders.order_outcomes_hourly,
@@ -95,7 +98,8 @@ JOB_QUARANTINE = {
         "trending_items", "bot_users", "behavior_ingest", "hourly_behavior_counts", "hourly_unique_visitors",
         "hourly_unique_visitors_approx", "item_daily_funnel", "top_items_per_category_daily",
         "user_daily_activity", "item_category_conflicts", "user_sessions", "view_to_buy_conversions",
-        "heavy_hitter_items_approx", "item_distinct_viewers_approx", "item_view_forecast"]},
+        "heavy_hitter_items_approx", "item_distinct_viewers_approx", "item_view_forecast", "user_retention",
+        "abandoned_carts", "purchases_after_login_attack"]},
     **{name: "access_log" for name in [
         "access_log_ingest", "hot_urls", "hot_urls_report", "hot_urls_approx", "hot_ips", "daily_top_urls",
         "url_window_counts", "url_method_hourly", "ip_request_bursts", "url_distinct_ips_approx",

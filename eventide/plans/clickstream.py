@@ -7,7 +7,7 @@ five-field rule of :mod:`eventide.sources.behavior`, and never counts malformed
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions import epoch_day, floor_seconds
@@ -15,7 +15,7 @@ from eventide.operators.counts import events_and_distinct
 from eventide.operators.merge import add_counts, read_table_version, upsert_batch
 from eventide.operators.reports import item_report_line, leaderboard
 from eventide.operators.sequences import latest_preceding, sessions
-from eventide.operators.watermarks import arrival_watermarks
+from eventide.operators.watermarks import arrival_watermarks, plausible_end
 from eventide.operators.windows import (
     sliding_counts,
     sliding_counts_distinct,
@@ -393,6 +393,51 @@ def user_sessions(spark: SparkSession, data_dir: str, gap: int = 1800) -> DataFr
     )
 
 
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the users first seen on each UTC day, how many are active on each later day.
+
+    Each user counts once a day before anything is compared, so a busy user costs one row per day.
+    """
+    events = _events(spark, data_dir)
+    active = events.select("user_id", F.floor(F.col("sec") / DAY).alias("day")).distinct()
+    first = F.min("day").over(Window.partitionBy("user_id"))
+    counts = (active.withColumn("first", first).groupBy("first", (F.col("day") - F.col("first")).cast("int").alias("days_after"))
+              .agg(F.count("*").alias("active_users")))
+    cohort = F.max(F.when(F.col("days_after") == 0, F.col("active_users"))).over(Window.partitionBy("first"))
+    return counts.withColumn("cohort_users", cohort).select(
+        F.date_from_unix_date(F.col("first").cast("int")).alias("cohort_day"), "days_after", "cohort_users", "active_users",
+        (F.col("active_users") / F.col("cohort_users")).alias("retention"))
+
+
+USER_RETENTION_SQL = VALID_BEHAVIOR_ROWS_CTE + """
+, active AS (SELECT DISTINCT user_id, CAST(floor(sec / 86400) AS BIGINT) AS day FROM behavior_rows),
+firsts AS (SELECT user_id, min(day) AS first FROM active GROUP BY user_id),
+sizes AS (SELECT first, count(*) AS cohort_users FROM firsts GROUP BY first)
+SELECT DATE '1970-01-01' + CAST(first AS INTEGER) AS cohort_day, CAST(day - first AS INTEGER) AS days_after,
+       any_value(cohort_users) AS cohort_users, count(*) AS active_users, count(*) / any_value(cohort_users) AS retention
+FROM active JOIN firsts USING (user_id) JOIN sizes USING (first) GROUP BY first, day"""
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items that users put in their cart and have not bought at that time or later."""
+    events = _events(spark, data_dir)
+    bought = events.where(F.col("behavior") == "buy").groupBy("user_id", "item_id").agg(F.max("sec").alias("settled"))
+    adds = (events.where(F.col("behavior") == "cart").groupBy("user_id", "item_id", "sec").agg(F.count("*").alias("n")))
+    still_open = F.col("settled").isNull() | (F.col("sec") > F.col("settled"))
+    return adds.join(bought, ["user_id", "item_id"], "left").where(still_open).groupBy("user_id", "item_id").agg(
+        F.sum("n").alias("adds"), F.timestamp_seconds(F.min("sec")).alias("first_cart_time"),
+        F.timestamp_seconds(F.max("sec")).alias("last_cart_time"))
+
+
+ABANDONED_CARTS_SQL = VALID_BEHAVIOR_ROWS_CTE + """
+SELECT user_id, item_id, count(*) AS adds, min(ts) AS first_cart_time, max(ts) AS last_cart_time
+FROM behavior_rows c
+WHERE behavior = 'cart' AND NOT EXISTS (
+  SELECT 1 FROM behavior_rows b
+  WHERE b.behavior = 'buy' AND b.user_id = c.user_id AND b.item_id = c.item_id AND b.sec >= c.sec)
+GROUP BY user_id, item_id"""
+
+
 def view_to_buy_conversions(spark: SparkSession, data_dir: str, within: int = 3600) -> DataFrame:
     """For every purchase line, the latest view of the same item by the same user in the
     ``within`` seconds up to and including the purchase second."""
@@ -444,7 +489,8 @@ def late_rows(spark: SparkSession, data_dir: str, lateness: int = 300, size: int
     """Which view lines a streaming hot-items count would drop as too late, per window.
 
     Lines arrive in ``line_id`` order; the watermark a line meets is the largest event time of all
-    valid lines before it minus ``lateness`` seconds. A view is lost to every window containing it
+    valid lines before it minus ``lateness`` seconds. Times after the end of the regular data, such as
+    milliseconds read as seconds, don't move the watermark. A view is lost to every window containing it
     whose end is at or behind that watermark (the window has already been emitted). This is the
     strictest case of one line per micro-batch; larger batches can only drop fewer lines.
 
@@ -452,7 +498,8 @@ def late_rows(spark: SparkSession, data_dir: str, lateness: int = 300, size: int
     ``dropped``, the number of lines that window lost.
     """
     events = _events(spark, data_dir)
-    marked = arrival_watermarks(events, "line_id", "sec", lateness)
+    regular = events.withColumn("_regular", F.when(F.col("sec") <= plausible_end(events), F.col("sec")))
+    marked = arrival_watermarks(regular, "line_id", "_regular", lateness)
     late = marked.where((F.col("behavior") == "pv") & F.col("_wm").isNotNull())
     closed = late.select(
         "line_id", "ts", "_wm", F.explode(F.sequence(

@@ -7,12 +7,14 @@ position and only breaks ties between equal times.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.functions import epoch_day, floor_seconds
+from eventide.functions import epoch_day, floor_seconds, ts_seconds
 from eventide.operators.graph import connected_components
 from eventide.operators.sequences import burst_flushes, first_following, next_pairs, rolling_counts
+from eventide.plans.clickstream import VALID_BEHAVIOR_ROWS_CTE
+from eventide.sources.behavior import behavior_events
 from eventide.sources.tables import read_table
 
 ALERT_MESSAGE = "Exists danger behavior!!!"
@@ -245,3 +247,31 @@ def shared_ip_user_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("cluster_size") >= 2)
         .select("user_id", F.col("label").alias("cluster_id"), "cluster_size")
     )
+
+
+def purchases_after_login_attack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases on accounts that had a burst of failed logins before, with the latest such burst.
+
+    Accounts are cut into days: the latest burst of earlier days is carried over, so a busy account
+    is never put in order in one task.
+    """
+    alerts = login_burst_alerts(spark, data_dir).select("user_id", ts_seconds(F.col("flush_time")).alias("sec"), "cnt")
+    buys = behavior_events(read_table(spark, data_dir, "behavior_lines")).where(F.col("behavior") == "buy")
+    exposed = buys.join(alerts.select("user_id").distinct(), "user_id", "left_semi").select("line_id", "user_id", "item_id", "sec")
+    rows = exposed.unionByName(alerts, allowMissingColumns=True).select(
+        "*", floor_seconds(F.col("sec"), 86400).alias("day"), F.when(F.col("cnt").isNotNull(), F.struct("sec", "cnt")).alias("alert"))
+    earlier = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy("user_id", "day").agg(F.max("alert").alias("alert")).select(
+        "user_id", "day", F.max("alert").over(earlier).alias("carried"))
+    so_far = Window.partitionBy("user_id", "day").orderBy("sec").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = F.coalesce("latest", "carried")
+    return (rows.withColumn("latest", F.max("alert").over(so_far)).where(F.col("line_id").isNotNull())
+            .join(carried, ["user_id", "day"]).withColumn("latest", latest).where(F.col("latest").isNotNull())
+            .select(F.col("line_id").alias("buy_line_id"), "user_id", "item_id", F.timestamp_seconds("sec").alias("buy_time"),
+                    F.timestamp_seconds("latest.sec").alias("alert_time"), F.col("latest.cnt").alias("failures")))
+
+
+PURCHASES_AFTER_LOGIN_ATTACK_SQL = VALID_BEHAVIOR_ROWS_CTE + f"""
+SELECT b.line_id AS buy_line_id, b.user_id, b.item_id, b.ts AS buy_time, a.flush_time AS alert_time, a.cnt AS failures
+FROM behavior_rows b ASOF JOIN ({LOGIN_BURST_ALERTS_SQL}) a ON b.user_id = a.user_id AND b.ts >= a.flush_time
+WHERE b.behavior = 'buy'"""

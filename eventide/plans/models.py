@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions import floor_seconds
 from eventide.operators.sequences import BUCKET, OWN, with_time_buckets
+from eventide.operators.watermarks import plausible_end
 from eventide.plans.clickstream import _views
 from eventide.plans.logins import burst_alerts, is_status, logins
 from eventide.plans.orders import is_action, order_events, outcomes
@@ -26,22 +27,6 @@ from eventide.plans.weblog import _requests
 
 HOUR = 3600
 DAY = 86400
-# A pause this long separates the data from times written by wrong clocks.
-LONG_PAUSE = 30 * DAY
-
-
-def plausible_end(df: DataFrame, sec_col: str = "sec") -> Column:
-    """Scalar subquery: the latest event time of the longest stretch of hours without a long pause.
-
-    Stretches are compared by their events, so a few times far ahead, such as milliseconds read as
-    seconds, don't move the end, however long the data are. One row per hour is put in order.
-    """
-    hours = df.groupBy(F.floor(F.col(sec_col) / HOUR).alias("hour")).agg(F.count("*").alias("n"), F.max(sec_col).alias("last"))
-    in_order = Window.orderBy("hour")
-    starts = F.coalesce(F.col("hour") - F.lag("hour").over(in_order) > LONG_PAUSE // HOUR, F.lit(False)).cast("int")
-    stretches = hours.withColumn("starts", starts).withColumn("stretch", F.sum("starts").over(in_order))
-    ends = stretches.groupBy("stretch").agg(F.sum("n").alias("n"), F.max("last").alias("last"))
-    return ends.select(F.max_by("last", "n")).scalar()
 
 
 # ---------------------------------------------------------------- item view forecast
