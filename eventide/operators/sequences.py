@@ -57,16 +57,19 @@ def burst_flushes(
     min_count: int,
     sec_col: str = "sec",
     bucket: int = 3600,
+    times: Column | None = None,
 ) -> DataFrame:
     """Buffer-and-flush bursts: ``*keys, flush_sec, cnt`` for flushes holding ``min_count`` events.
 
     Every event at ``s`` sets a flush timer at ``s + within``; no timer is ever cancelled, and
     each timer empties the buffer. An event at ``t`` is therefore flushed by the earliest timer at
     or after ``t``: ``min(s) + within`` over the key's events with ``t - within <= s <= t``.
-    Events are first counted per (key, second), so repeated seconds cost one row.
+    Events are first counted per (key, second), so repeated seconds cost one row. ``times`` says
+    how many events a row stands for (one by default).
     """
     keys = _keys(keys)
-    per_second = events.groupBy(*keys, F.col(sec_col).alias("_s")).agg(F.count(F.lit(1)).alias("_n"))
+    number = F.count(F.lit(1)) if times is None else F.sum(times)
+    per_second = events.groupBy(*keys, F.col(sec_col).alias("_s")).agg(number.alias("_n"))
     placed = with_time_buckets(per_second, "_s", max(bucket, within), within, "behind")
     w = Window.partitionBy(*keys, BUCKET).orderBy("_s").rangeBetween(-within, 0)
     flushed = placed.withColumn("_flush", F.min("_s").over(w) + F.lit(within)).where(F.col(OWN))

@@ -109,6 +109,11 @@ def burst_alerts(attempts: DataFrame, within: int = 5, min_count: int = 5) -> Da
     failure; one alert per flush holding at least ``min_count`` failures."""
     failures = attempts.where(is_status("error"))
     flushes = burst_flushes(failures, "user_id", within, min_count, sec_col="time_s")
+    return burst_alert_columns(flushes)
+
+
+def burst_alert_columns(flushes: DataFrame) -> DataFrame:
+    """Alert rows from ``burst_flushes`` output."""
     return flushes.select(
         "user_id", F.timestamp_seconds("flush_sec").alias("flush_time"), "cnt", *_alert_columns(1)
     )
