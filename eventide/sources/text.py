@@ -43,14 +43,6 @@ def read_lines(spark: SparkSession, path: str, keep_bom: bool = True) -> DataFra
     return joined.select(F.when(first, F.concat(F.lit(BYTE_ORDER_MARK), "value")).otherwise(F.col("value")).alias("value"))
 
 
-def read_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same lines as a stream: every new file in ``path`` is read once."""
-    reader = spark.readStream.option("lineSep", "\n")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.text(path)
-
-
 def write_lines(lines: DataFrame, path: str, column: str = "value") -> None:
     """Write ``column`` as UTF-8 text, one line per row, each followed by LF."""
     lines.select(F.col(column).alias("value")).write.option("lineSep", "\n").mode("errorifexists").text(path)
