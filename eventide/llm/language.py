@@ -111,7 +111,8 @@ def language_of(model: LanguageModel, text: Column) -> Column:
                 out.append((model.languages[best], float(1 / np.exp(np.array(scores) - scores[best]).sum())))
             yield pd.DataFrame(out, columns=["lang", "score"])
 
-    return predict(text)
+    # Spark repeats a deterministic function below a filter on its result; each text is to be read once.
+    return predict.asNondeterministic()(text)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

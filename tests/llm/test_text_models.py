@@ -34,6 +34,14 @@ def test_no_language_to_learn(documents):
     assert documents(["some words"]).select(language_of(model, F.col("text")).alias("f")).first().f.lang == "und"
 
 
+def test_a_filter_on_the_language_reads_texts_once(documents):
+    rows = documents(["balo mitu", None], ["aa", "aa"])
+    found = rows.select("doc_id", language_of(learn_languages(rows), F.col("text")).alias("f"))
+    kept = found.where(F.col("f.lang") != "und").select("doc_id", "f.lang")
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("predict(") == 1
+    assert kept.count() == 1
+
+
 def test_quality_on_held_out_texts(spark, documents):
     rng = random.Random(2)
     label = lambda k: int(k % 3 > 0)
