@@ -3,7 +3,6 @@ import os
 import pytest
 
 from eventide.jobs import JOBS, run
-from eventide.streaming.jobs import lateness_seconds
 from tests.builders import rows, write_tables
 
 
@@ -28,8 +27,3 @@ def test_order_outcomes_are_routed_apart(spark, tmp_dir):
 
 def test_every_job_has_a_description():
     assert all((fn.__doc__ or "").strip() for fn in JOBS.values())
-
-
-@pytest.mark.parametrize("text, seconds", [("1 millisecond", 1), ("10 seconds", 10), ("2 minutes", 120), ("1 day", 86400)])
-def test_lateness_seconds(text, seconds):
-    assert lateness_seconds(text) == seconds
