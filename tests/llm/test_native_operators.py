@@ -98,3 +98,9 @@ def test_pipeline_stages(spark, documents, tmp_dir):
     assert kept[5].n_chars == len(kept[5].text)
     docs.write.parquet(f"{tmp_dir}/documents.parquet")
     assert {r.doc_id for r in corpus_pipeline.run(spark, tmp_dir).collect()} <= {0, 5}
+
+
+def test_documents_stay_when_no_language_is_named(spark, documents, tmp_dir):
+    texts = ["some words", "123 ...", None, "", "é"]
+    kept = corpus_pipeline.known_languages(spark, documents(texts, [None] * 5), tmp_dir).collect()
+    assert {(r.doc_id, r.text, r.lang) for r in kept} == {(0, "some words", None), (4, "é", None)}
