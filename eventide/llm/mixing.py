@@ -45,23 +45,24 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
 
 
 def mix_sources(rows: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-                weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: int = 2, block: int = 4_000) -> DataFrame:
+                weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: int = 2, block: int = 4_000,
+                order: str | None = None) -> DataFrame:
     """Copies of each row that the mix takes: ``key``, size, source_size, target, copies.
 
     Sizes are numbers of words; a null text has none, and a text without words stays once. Copies are
     rounded within blocks of about ``block`` documents of a source, longest first, each making up for
-    the words that those before it took too few or too many. Ties are broken by ``key``, so that equal
-    input gives equal copies. An empty table gives no rows.
+    the words that those before it took too few or too many. Blocks and ties follow ``order``, or else
+    ``key``, so that equal input gives equal copies. An empty table gives no rows.
     """
-    sizes = saved(rows.select(F.col(key).alias("key"), F.col(source).alias("source"),
+    sizes = saved(rows.select(F.col(key).alias("key"), F.col(source).alias("source"), F.col(order or key).alias("order"),
                               F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
     targets = saved(source_targets(sizes, weights, share, most), "targets")
-    blocks = F.pmod(F.xxhash64("key"), F.ceil(F.col("documents") / block)).alias("block")
+    blocks = F.pmod(F.xxhash64("order"), F.ceil(F.col("documents") / block)).alias("block")
     dealt = sizes.join(targets, sizes.source.eqNullSafe(targets.source)).select(
-        "key", "size", "source_size", "target", "rate", "number", blocks)
+        "key", "order", "size", "source_size", "target", "rate", "number", blocks)
 
     def rounded(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["size", "key"], ascending=[False, True], kind="stable")
+        part = part.sort_values(["size", "order"], ascending=[False, True], kind="stable")
         due, copies = 0.0, []
         for size, rate in zip(part["size"].tolist(), part["rate"].tolist(), strict=True):
             due += size * rate

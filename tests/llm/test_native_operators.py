@@ -104,3 +104,17 @@ def test_documents_stay_when_no_language_is_named(spark, documents, tmp_dir):
     texts = ["some words", "123 ...", None, "", "é"]
     kept = corpus_pipeline.known_languages(spark, documents(texts, [None] * 5), tmp_dir).collect()
     assert {(r.doc_id, r.text, r.lang) for r in kept} == {(0, "some words", None), (4, "é", None)}
+
+
+def test_pipeline_tells_rows_apart_without_ids(spark, documents, tmp_dir):
+    """Ids are repeated or null; the addresses are made up for the test."""
+    texts = ["write to jo@a.example today", "write to jo@a.example today", "other words, then a long way on kim@b.example", "no address at all here", "null id and al@c.example"]
+    ids = F.when(F.col("doc_id") < 3, 7).when(F.col("doc_id") == 3, 8).cast("long")
+    docs = documents(texts).withColumn("doc_id", ids)
+    masked = ["write to <EMAIL> today", "other words, then a long way on <EMAIL>", "no address at all here", "null id and <EMAIL>"]
+    every = corpus_pipeline.without_private_data(spark, docs, tmp_dir)
+    assert sorted(r.text for r in every.collect()) == sorted([masked[0], *masked])
+    firsts = corpus_pipeline.one_of_each_class(spark, docs, tmp_dir)
+    assert sorted((r.doc_id or 0, r.text) for r in firsts.collect()) == sorted(zip((7, 7, 8, 0), (texts[k] for k in (0, 2, 3, 4)), strict=True))
+    taken = [r.text for r in corpus_pipeline.mixed_sources(spark, docs, tmp_dir).collect()]
+    assert set(taken) <= set(texts) and max(taken.count(t) for t in texts[2:]) <= 2 and texts[4] in taken
