@@ -8,7 +8,8 @@ import pytest
 from eventide.llm.hashing import shingles, text_bytes
 from eventide.llm.repeats import without_repeats
 from eventide.llm.shingle_join import similar_texts
-from eventide.llm.vector_classes import linked_vectors
+from eventide.llm.small_world import SmallWorld
+from eventide.llm.vector_classes import linked_vectors, shard_links
 
 
 def _classes(ids, linked):
@@ -89,3 +90,32 @@ def test_linked_vectors(spark, shard):
     assert 0.99 * near.sum() <= found <= near.sum()
     assert np.mean([got[k].component_id == root[k] for k in range(600)]) > 0.99
     assert all((got[k].n_links, got[k].component_id, got[k].kept) == (0, k, True) for k in [*range(1_000, 1_006), 2_000])
+
+
+def test_copies_do_not_hide_near_vectors(spark):
+    """Near vectors link with all of 1,500 copies, wherever those lie."""
+    rng = np.random.default_rng(6)
+    centre = np.eye(16)[0]
+    near = [(centre + 0.3 * np.eye(16)[k]).tolist() for k in range(1, 5)]
+    vectors = near + [centre.tolist()] * 1_500 + rng.normal(size=(300, 16)).tolist()
+    frame = spark.createDataFrame([(k, v, 0) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r for r in linked_vectors(frame, shard=700).collect()}
+    unit = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    assert [got[k].n_links for k in range(1_504)] == links[:1_504].tolist()
+    assert {got[k].component_id for k in range(1_504)} == {0}
+
+
+def test_every_linked_vector_counts_in_the_audit():
+    """Of two shards without copies, 40 rows have one link each and a large group has the most pairs."""
+    rng = np.random.default_rng(7)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    single = rng.normal(size=(40, 32))
+    group = rng.normal(size=32) + rng.normal(scale=0.05, size=(1_200, 32))
+    one, other = (SmallWorld(unit(np.concatenate([single + rng.normal(scale=0.02, size=single.shape), part, rng.normal(size=(800, 32))])))
+                  for part in (group[:600], group[600:]))
+    weights = tuple(np.ones(len(x.vectors), np.int64) for x in (one, other))
+    of_one, of_other, _ = shard_links(one, other, weights, False, 0.93, 0.99, beam=1)
+    near = one.vectors @ other.vectors.T >= 0.93
+    assert (of_one == near.sum(axis=1)).mean() > 0.99 and (of_other == near.sum(axis=0)).mean() > 0.99
+    assert (of_one[:40] > 0).all()
