@@ -1,9 +1,9 @@
 """Document fingerprints from closed syncmers.
 
-A run of five words is an anchor if the least of its inner word pairs, by hash, is the first or the last.
-That depends on the run alone, so a passage gives the same anchors wherever it stands. A fingerprint
-is the 64 least anchor hashes of a text, and two fingerprints estimate how many anchors texts share.
-Everything is DataFrame functions.
+A run of 16 characters is an anchor if the least of its inner runs of 8, by hash, is the first or the
+last. That depends on the run alone, so a passage gives the same anchors wherever it stands and
+however long the text is. Texts are as alike as the share of anchors they have in common; a
+fingerprint is the 64 least anchor hashes. Everything is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from eventide.llm.documents import read_documents
 from eventide.llm.storage import saved
 
 KEPT = 64
-FEW_WORDS = 20
+RUN = 16
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -25,40 +25,52 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _syncmers(words: Column) -> Column:
-    def anchors(pairs: Column) -> Column:
+def anchors(text: Column) -> Column:
+    """All anchors in order: structs of ``at``, the code point where the run starts from 0, and ``hash``.
+
+    Spaces are added after the end, so that short texts have anchors too. Runs of spaces only are none, and
+    neither has a null text any.
+    """
+    space = F.lit(" ")
+    for _ in range(3):
+        space = F.xxhash64(space, space)
+    joined = lambda step: lambda runs: F.transform(runs, lambda x, at: F.xxhash64(x, F.get(runs, at + step)))
+    lesser = lambda step: lambda runs: F.transform(runs, lambda x, at: F.least(x, F.get(runs, at + step)))
+
+    def chosen(runs: Column, four: Column) -> Column:
         def anchor(first: Column, at: Column) -> Column:
-            last = F.get(pairs, at + 3)
-            inner = F.least(F.get(pairs, at + 1), F.get(pairs, at + 2))
-            return F.when(F.least(first, last) <= inner, F.hash(first, F.get(pairs, at + 2), last))
+            last = F.get(runs, at + 8)
+            inner = F.least(F.get(four, at + 1), F.get(four, at + 4))
+            return F.when((F.least(first, last) <= inner) & ((first != space) | (last != space)), F.struct(at.alias("at"), F.hash(first, last).alias("hash")))
 
-        return F.transform(F.slice(pairs, 1, F.size(pairs) - 4), anchor)
+        return F.array_compact(F.transform(F.slice(runs, 1, F.size(runs) - RUN + 1), anchor))
 
-    return _let(F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1))), anchors)
+    def of_runs(runs: Column) -> Column:
+        return _let(_let(runs, lesser(1)), lambda two: _let(lesser(2)(two), lambda four: chosen(runs, four)))
 
+    characters = F.split(F.concat(F.coalesce(text, F.lit("")), F.lit(" " * (RUN - 1))), "")
+    return _let(_let(_let(_let(characters, joined(1)), joined(2)), joined(4)), of_runs)
 
-def fingerprint(text: Column) -> Column:
-    """Up to ``KEPT`` hashes, ascending; equal texts have equal ones, a null or blank text has none.
 
-    Texts under ``FEW_WORDS`` words have too few runs to compare and give the hashes of their words.
-    """
-    def of_words(words: Column) -> Column:
-        hashes = F.when(F.size(words) < FEW_WORDS, F.transform(words, lambda w: F.hash(w))).otherwise(_syncmers(words))
-        return F.slice(F.array_sort(F.array_distinct(F.array_compact(hashes))), 1, KEPT)
+def hashes(found: Column) -> Column:
+    """The distinct hashes of anchors."""
+    return F.array_distinct(found["hash"])
+
 
-    trimmed = F.trim(F.coalesce(text, F.lit("")))
-    return F.when(trimmed == "", F.array().cast("array<int>")).otherwise(_let(F.split(trimmed, r"\s+"), of_words))
+def fingerprint(marks: Column) -> Column:
+    """The ``KEPT`` least of distinct hashes, ascending."""
+    return F.slice(F.array_sort(marks), 1, KEPT)
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Estimated share of common anchors, 0 to 1; two empty fingerprints are alike."""
-    least = F.slice(F.array_sort(F.array_union(one, other)), 1, KEPT)
-    shared = F.size(F.array_intersect(least, F.array_intersect(one, other)))
-    return F.when(F.size(least) == 0, 1.0).otherwise(shared / F.size(least))
+    """Share of distinct hashes in common, 0 to 1; two texts without any are alike."""
+    shared = F.size(F.array_intersect(one, other))
+    every = F.size(one) + F.size(other)
+    return F.when(every == 0, 1.0).otherwise(shared / (every - shared))
 
 
-def as_text(hashes: Column) -> Column:
-    return F.array_join(F.transform(hashes, lambda x: F.lpad(F.hex(x.cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
+def as_text(marks: Column) -> Column:
+    return F.array_join(F.transform(marks, lambda x: F.lpad(F.hex(x.cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
 
 
 def with_next(ids: DataFrame, key: str) -> DataFrame:
@@ -75,26 +87,32 @@ def with_next(ids: DataFrame, key: str) -> DataFrame:
 
 
 def edited_documents(documents: DataFrame) -> DataFrame:
-    """Every document with its end replaced by the start of the next: doc_id, text, print, edited, next_print.
+    """Every document with its end replaced by the start of the next: doc_id, text, edited, and their marks.
 
     The last quarter of the code points gives way to as many of the next document, or to all it has.
+    ``marks``, ``edited_marks`` and ``next_marks`` are the distinct anchor hashes of the document, of its
+    edited text and of the next document. Anchors before the edit stay; only those after it are sought anew.
     """
     text = F.coalesce("text", F.lit(""))
-    printed = documents.select("doc_id", text.alias("text"), fingerprint(text).alias("print"))
-    quarter = F.floor(F.length(text) / 4).cast("int")
-    order = with_next(documents.select("doc_id", quarter.alias("quarter")), "doc_id").withColumnRenamed("doc_id", "owner")
-    heads = printed.join(order, F.col("doc_id") == F.col("next_key")).select(
-        "owner", "quarter", F.substring("text", F.lit(1), F.col("quarter")).alias("head"), F.col("print").alias("next_print"))
-    kept = F.substring("text", F.lit(1), F.length("text") - F.col("quarter"))
-    return printed.join(heads, F.col("doc_id") == F.col("owner")).select(
-        "doc_id", "text", "print", F.concat(kept, "head").alias("edited"), "next_print")
+    texts = documents.select("doc_id", text.alias("text"), F.floor(F.length(text) / 4).cast("int").alias("quarter"))
+    kept = F.length("text") - F.col("quarter")
+    unedited = F.filter("anchors", lambda x: x["at"] + RUN <= kept)
+    marked = saved(texts.withColumn("anchors", anchors(F.col("text"))).select(
+        "doc_id", "text", "quarter", hashes(F.col("anchors")).alias("marks"), F.size(hashes(unedited)).alias("stay")), "anchors")
+    order = with_next(texts.select("doc_id", "quarter"), "doc_id").withColumnRenamed("doc_id", "owner").withColumnRenamed("quarter", "room")
+    heads = marked.join(order, F.col("doc_id") == F.col("next_key")).select(
+        "owner", F.substring("text", F.lit(1), F.col("room")).alias("head"), F.col("marks").alias("next_marks"))
+    border = F.greatest(kept - RUN + 2, F.lit(1))
+    changed = F.concat(F.substring("text", border, kept - border + 1), "head")
+    return marked.join(heads, F.col("doc_id") == F.col("owner")).select(
+        "doc_id", "text", F.concat(F.substring("text", F.lit(1), kept), "head").alias("edited"), "marks",
+        F.array_distinct(F.concat(F.slice("marks", F.lit(1), F.col("stay")), hashes(anchors(changed)))).alias("edited_marks"), "next_marks")
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of its edited text, and how alike they and the next one's are."""
-    rows = edited_documents(read_documents(spark, data_dir)).withColumn("edited_print", fingerprint(F.col("edited")))
-    return rows.select(
+    return edited_documents(read_documents(spark, data_dir)).select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        as_text(F.col("print")).alias("fingerprint"), as_text(F.col("edited_print")).alias("edited_fingerprint"),
-        likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
-        likeness(F.col("print"), F.col("next_print")).alias("near_next"))
+        as_text(fingerprint(F.col("marks"))).alias("fingerprint"), as_text(fingerprint(F.col("edited_marks"))).alias("edited_fingerprint"),
+        likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"),
+        likeness(F.col("marks"), F.col("next_marks")).alias("near_next"))

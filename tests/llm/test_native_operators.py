@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from eventide.llm.fingerprints import edited_documents, fingerprint, likeness, with_next
+from eventide.llm.fingerprints import anchors, edited_documents, hashes, likeness, with_next
 from eventide.llm.mixing import mix_sources
 from eventide.llm.private_data import private_spans
 from eventide.llm.url_filter import judge_urls
@@ -15,18 +15,32 @@ WORDS = [f"word{k * k}" for k in range(300)]
 
 def test_fingerprints(documents):
     texts = [" ".join(WORDS), " ".join(WORDS), " ".join(WORDS[:250]), " ".join(reversed(WORDS)), None, "  ", "one", "x" * 100_000]
-    rows = documents(texts).select("doc_id", fingerprint(F.col("text")).alias("p"))
+    rows = documents(texts).select("doc_id", hashes(anchors(F.col("text"))).alias("p"))
     pairs = rows.crossJoin(rows.where("doc_id in (0, 4)").selectExpr("doc_id other", "p q"))
     near = {(r[0], r[1]): r[2] for r in pairs.select("doc_id", "other", likeness(F.col("p"), F.col("q"))).collect()}
     assert near[0, 0] == near[1, 0] == near[5, 4] == 1
     assert 0.65 < near[2, 0] < 1 and near[3, 0] < 0.1 and near[4, 0] == near[6, 0] == near[7, 0] == 0
 
 
+def test_anchors_of_short_texts_and_shared_passages(documents):
+    """A text and its near copy of fewer than 20 words are alike; a passage is found again at its place."""
+    passage = " ".join(WORDS[:12])
+    texts = [" ".join(WORDS[:20]), " ".join(WORDS[:19]), "é🙂" * 2_000 + passage, " ".join(f"other{k}" for k in range(5_000)) + passage, "a"]
+    rows = documents(texts).select("doc_id", anchors(F.col("text")).alias("found"))
+    got = {r.doc_id: {a.hash: a.at for a in r.found} for r in rows.collect()}
+    assert len(got[0].keys() & got[1].keys()) > 0.7 * len(got[0].keys() | got[1].keys())
+    shared = got[2].keys() & got[3].keys()
+    places = {got[3][x] - got[2][x] for x in shared}
+    assert len(shared) > 5 and places == {len(texts[3]) - len(texts[2])} and got[4].keys()
+
+
 def test_next_and_edited_texts(spark, documents):
     ids = spark.createDataFrame([(k,) for k in (5, -3, 9, 70)], "k long")
     assert {tuple(r) for r in with_next(ids, "k").collect()} == {(-3, 5), (5, 9), (9, 70), (70, -3)}
     got = {r.doc_id: r.edited for r in edited_documents(documents(["abcdefgh", "é", None, "12345678"])).collect()}
     assert got == {0: "abcdefé", 1: "é", 2: "", 3: "123456ab"}
+    rows = edited_documents(documents([" ".join(WORDS), None, "   ", "ab" * 50 + " " * 60, " ".join(WORDS[50:])]))
+    assert all(set(r.edited_marks) == set(r.sought) for r in rows.withColumn("sought", hashes(anchors(F.col("edited")))).collect())
 
 
 PLAIN_FORMATS = {
