@@ -9,6 +9,8 @@ fingerprint is the 64 least anchor hashes. Everything is DataFrame functions.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from eventide.llm.documents import read_documents
 from eventide.llm.storage import saved
 
 KEPT = 64
-RUN = 16
+RUN, INNER = 16, 8
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -31,25 +33,22 @@ def anchors(text: Column) -> Column:
     Spaces are added after the end, so that short texts have anchors too. Runs of spaces only are none, and
     neither has a null text any.
     """
-    space = F.lit(" ")
-    for _ in range(3):
-        space = F.xxhash64(space, space)
-    joined = lambda step: lambda runs: F.transform(runs, lambda x, at: F.xxhash64(x, F.get(runs, at + step)))
-    lesser = lambda step: lambda runs: F.transform(runs, lambda x, at: F.least(x, F.get(runs, at + step)))
+    blank = F.xxhash64(F.lit(" " * INNER))
+    padded = F.concat(F.coalesce(text, F.lit("")), F.lit(" " * (RUN - 1)))
+    inner = F.transform(F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{INNER}}}))."), 1), lambda x: F.xxhash64(x))
 
-    def chosen(runs: Column, four: Column) -> Column:
+    def chosen(runs: Column) -> Column:
         def anchor(first: Column, at: Column) -> Column:
-            last = F.get(runs, at + 8)
-            inner = F.least(F.get(four, at + 1), F.get(four, at + 4))
-            return F.when((F.least(first, last) <= inner) & ((first != space) | (last != space)), F.struct(at.alias("at"), F.hash(first, last).alias("hash")))
+            last = F.get(runs, at + RUN - INNER)
+            # Runs rank by falling hash, in which blanks come late, so that the added spaces make few anchors.
+            # Comparisons stop at the first run between the ends that ranks lower, mostly after two or three.
+            least = lambda end: reduce(and_, [end >= F.get(runs, at + k) for k in range(1, RUN - INNER)])
+            return F.when((least(first) | least(last)) & ((first != blank) | (last != blank)),
+                          F.struct(at.alias("at"), F.hash(first, last).alias("hash")))
 
-        return F.array_compact(F.transform(F.slice(runs, 1, F.size(runs) - RUN + 1), anchor))
+        return F.array_compact(F.transform(F.slice(runs, F.lit(1), F.size(runs) - (RUN - INNER)), anchor))
 
-    def of_runs(runs: Column) -> Column:
-        return _let(_let(runs, lesser(1)), lambda two: _let(lesser(2)(two), lambda four: chosen(runs, four)))
-
-    characters = F.split(F.concat(F.coalesce(text, F.lit("")), F.lit(" " * (RUN - 1))), "")
-    return _let(_let(_let(_let(characters, joined(1)), joined(2)), joined(4)), of_runs)
+    return _let(inner, chosen)
 
 
 def hashes(found: Column) -> Column:
@@ -96,7 +95,7 @@ def edited_documents(documents: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     texts = documents.select("doc_id", text.alias("text"), F.floor(F.length(text) / 4).cast("int").alias("quarter"))
     kept = F.length("text") - F.col("quarter")
-    unedited = F.filter("anchors", lambda x: x["at"] + RUN <= kept)
+    unedited = _let(kept, lambda end: F.filter("anchors", lambda x: x["at"] + RUN <= end))
     marked = saved(texts.withColumn("anchors", anchors(F.col("text"))).select(
         "doc_id", "text", "quarter", hashes(F.col("anchors")).alias("marks"), F.size(hashes(unedited)).alias("stay")), "anchors")
     order = with_next(texts.select("doc_id", "quarter"), "doc_id").withColumnRenamed("doc_id", "owner").withColumnRenamed("quarter", "room")

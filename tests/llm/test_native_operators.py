@@ -1,7 +1,9 @@
 """Fingerprints, private data, URL verdicts, source mixing and the pipeline."""
 
+import random
 import re
 
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -22,6 +24,21 @@ def test_fingerprints(documents):
     assert 0.65 < near[2, 0] < 1 and near[3, 0] < 0.1 and near[4, 0] == near[6, 0] == near[7, 0] == 0
 
 
+def test_anchors_equal_a_plain_version(documents):
+    """An anchor is a run of 16 characters whose least inner run of 8, by falling hash, is the first or the last."""
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abc \nçß東🙂", k=length)) for length in (0, 1, 7, 8, 15, 16, 17, 40, 400)]
+    value = lambda run: (xxhash.xxh64_intdigest(run.encode(), seed=42) + (1 << 63)) % (1 << 64)
+    for text, row in zip(texts, documents(texts).orderBy("doc_id").select(anchors(F.col("text")).alias("found")).collect(), strict=True):
+        padded, expected = text + " " * 15, []
+        for at in range(len(text)):
+            inner = [value(padded[k: k + 8]) for k in range(at, at + 9)]
+            ends = {padded[at: at + 8], padded[at + 8: at + 16]}
+            if max(inner) in (inner[0], inner[-1]) and ends != {" " * 8}:
+                expected.append(at)
+        assert [a["at"] for a in row.found] == expected
+
+
 def test_anchors_of_short_texts_and_shared_passages(documents):
     """A text and its near copy of fewer than 20 words are alike; a passage is found again at its place."""
     passage = " ".join(WORDS[:12])
