@@ -11,6 +11,7 @@ import heapq
 import os
 import uuid
 from collections.abc import Iterator
+from hashlib import sha256
 from pathlib import Path
 from struct import pack
 
@@ -22,11 +23,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from eventide.llm.documents import read_documents
-from eventide.llm.tokens import MOST_TOKENS, kept_in_worker
+from eventide.llm.tokens import kept_in_worker
 
 #: How texts are split before merging, as the vocabulary's publisher defines it.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+#: Pre-tokens whose ids a worker remembers; it works out any further ones whenever they occur.
+REMEMBERED = 200_000
 
 
 class PerfectHash:
@@ -61,14 +64,13 @@ class PerfectHash:
 
 
 class Encoder:
-    """Encodes texts to little-endian ids; those of up to ``MOST_TOKENS`` pre-tokens are remembered."""
+    """Encodes texts to little-endian ids; those of up to ``REMEMBERED`` pre-tokens are remembered."""
 
     def __init__(self, ranks: bytes):
         pairs = [line.split() for line in ranks.splitlines() if line]
         self.ids = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.whole = PerfectHash([*self.ids])
         self.numbers = [self.ids[key] for key in self.whole.keys]
-        self.bytes = {rank: token for token, rank in self.ids.items()}
         self.split = regex.compile(PATTERN).findall
         self.known: dict[str, bytes] = {}
 
@@ -108,11 +110,19 @@ class Encoder:
         new = set(pieces).difference(self.known)
         self.known.update((piece, self.packed(piece)) for piece in new)
         ids = b"".join(map(self.known.__getitem__, pieces))
-        if len(self.known) > MOST_TOKENS:
+        if len(self.known) > REMEMBERED:
             for piece in new:
                 del self.known[piece]
         return ids
 
+
+class Decoder:
+    """The bytes of each id, and nothing else."""
+
+    def __init__(self, ranks: bytes):
+        pairs = [line.split() for line in ranks.splitlines() if line]
+        self.bytes = {int(rank): base64.b64decode(token) for token, rank in pairs}
+
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
@@ -144,17 +154,28 @@ class ByteBPE:
         """The bytes that ids stand for; null gives none."""
         @F.pandas_udf("binary")
         def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            encoder = self._encoder()
+            decoder = kept_in_worker(f"{self.key}-bytes", lambda: Decoder(self.ranks))
             for batch in batches:
-                yield pd.Series([encoder.decode(ids or b"") for ids in batch], dtype=object)
+                yield pd.Series([decoder.decode(ids or b"") for ids in batch], dtype=object)
 
         return decoded(ids)
 
+    def digests(self, text: Column) -> Column:
+        """Number of ids, and SHA-256 of the ids and of the bytes they decode to, without passing either on."""
+        @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+        def compared(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            encoder, decoder = kept_in_worker(f"{self.key}-both", lambda: (Encoder(self.ranks), Decoder(self.ranks)))
+            for batch in texts:
+                rows = []
+                for one in batch:
+                    ids = encoder.encode(one or "")
+                    rows.append((len(ids) // 4, sha256(ids).hexdigest(), sha256(decoder.decode(ids)).hexdigest()))
+                yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+        return compared(text)
+
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; digests let two runs or tools be compared."""
-    bpe = ByteBPE(tokenizer_dir)
-    encoded = read_documents(spark, data_dir).select("doc_id", bpe.encode(F.col("text")).alias("ids"))
-    decoded = encoded.withColumn("decoded", bpe.decode(F.col("ids")))
-    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    found = ByteBPE(tokenizer_dir).digests(F.col("text")).alias("found")
+    return read_documents(spark, data_dir).select("doc_id", found).select("doc_id", "found.*")

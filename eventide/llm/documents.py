@@ -24,4 +24,9 @@ def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
     count = rows.count()
     if count <= most:
         return rows
-    return rows.where(F.pmod(F.xxhash64(F.lit(97), F.col(key)), F.lit(1_000_000)) < int(1_000_000 * most / count))
+    return rows.where(sampled(key, most, count))
+
+
+def sampled(key: str, most: int, count: int) -> Column:
+    """True for about ``most`` of ``count`` keys; the hash has 62 bits, so that any share can be met."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(97), F.col(key)), 2) < F.lit((most << 62) // count)

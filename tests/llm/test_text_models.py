@@ -1,6 +1,7 @@
 """Language, quality and token ids: held-out accuracy, exact round trips, and odd texts."""
 
 import base64
+import hashlib
 import os
 import random
 
@@ -9,6 +10,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from eventide.llm.byte_bpe import PATTERN, RANKS_FILE, ByteBPE, PerfectHash
+from eventide.llm.documents import sampled
 from eventide.llm.language import language_of, learn_languages
 from eventide.llm.quality import learn_quality, quality_of
 
@@ -29,6 +31,12 @@ def test_language_of_unseen_words_and_odd_texts(documents):
     assert all(0 <= r.f.score <= 1 for r in got)
 
 
+def test_a_sample_of_a_very_large_table(spark):
+    """Of 20 billion rows, 1 in 4,000 is wanted; those seen here keep to that share."""
+    found = spark.range(4_000_000).where(sampled("id", 5_000_000, 20_000_000_000)).count()
+    assert 800 < found < 1_200
+
+
 def test_no_language_to_learn(documents):
     model = learn_languages(documents(["some words"], [None]))
     assert documents(["some words"]).select(language_of(model, F.col("text")).alias("f")).first().f.lang == "und"
@@ -70,6 +78,9 @@ def test_ids_equal_the_public_library_and_decode_to_the_text(documents):
     rows = documents(texts).select("doc_id", bpe.encode(F.col("text")).alias("ids")).withColumn("back", bpe.decode(F.col("ids"))).orderBy("doc_id").collect()
     assert [np.frombuffer(r.ids, "<u4").tolist() for r in rows] == [public.encode_ordinary(t or "") for t in texts]
     assert [bytes(r.back).decode() for r in rows] == [t or "" for t in texts]
+    digests = documents(texts).select("doc_id", bpe.digests(F.col("text")).alias("d")).orderBy("doc_id").select("d.*").collect()
+    hashed = lambda data: hashlib.sha256(data).hexdigest()
+    assert [tuple(r) for r in digests] == [(len(r.ids) // 4, hashed(r.ids), hashed((t or "").encode())) for r, t in zip(rows, texts, strict=True)]
 
 
 def test_empty_table(documents):
