@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions import epoch_day, floor_seconds
+from eventide.operators.batches import put_batch, read_batches
 from eventide.operators.counts import events_and_distinct
-from eventide.operators.merge import add_counts, read_table_version, upsert_batch
 from eventide.operators.reports import item_report_line, leaderboard
 from eventide.operators.sequences import latest_preceding, sessions
 from eventide.operators.watermarks import arrival_watermarks, plausible_end
@@ -543,17 +543,17 @@ def daily_item_views(lines: DataFrame) -> DataFrame:
     )
 
 
-def merge_item_daily_counts(spark: SparkSession, table_path: str, batch_id: str, lines: DataFrame) -> bool:
-    """Upsert one batch of behaviour lines into the stored daily-views table: new (day, item)
-    pairs are inserted, existing ones get the batch's views added; a batch id merged before is
-    skipped, and a failed merge leaves the table unchanged."""
-    return upsert_batch(
-        spark, table_path, DAILY_VIEWS_SCHEMA, batch_id, daily_item_views(lines), add_counts(["day", "item_id"], "pv")
-    )
+def merge_item_daily_counts(spark: SparkSession, table_path: str, batch_id: str, lines: DataFrame) -> None:
+    """Add one batch of behaviour lines to the stored daily views; a batch merged before changes nothing.
+
+    Only the batch's own counts are written, however large the table is.
+    """
+    put_batch(daily_item_views(lines), table_path, batch_id)
 
 
 def read_item_daily_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_table_version(spark, table_path, DAILY_VIEWS_SCHEMA)
+    """The stored daily views: one row per day and item over all batches."""
+    return read_batches(spark, table_path, DAILY_VIEWS_SCHEMA).groupBy("day", "item_id").agg(F.sum("pv").alias("pv"))
 
 
 ITEM_DAILY_COUNTS_MERGE_SQL = VALID_BEHAVIOR_ROWS_CTE + """

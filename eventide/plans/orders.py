@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import epoch_day, floor_seconds
-from eventide.operators.merge import read_table_version, upsert_batch
+from eventide.operators.batches import put_batch, read_batches
 from eventide.operators.sequences import first_following
 from eventide.plans.logins import first_delivery
 from eventide.sources.tables import read_table
@@ -218,23 +218,16 @@ def order_status(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_order_status_tables(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge function: add event counts, keep the earliest first time and the newest latest row,
-    so an older batch never replaces a newer state."""
-    both = current.unionByName(batch)
-    merged = both.groupBy("order_id").agg(
+def merge_order_status(spark: SparkSession, table_path: str, batch_id: str, events: DataFrame) -> None:
+    """Add one batch of order events to the stored order states; a batch merged before changes nothing."""
+    put_batch(order_status(events), table_path, batch_id)
+
+
+def read_order_status(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored state of each order over all batches: an older batch never replaces a newer latest row."""
+    merged = read_batches(spark, table_path, ORDER_STATUS_SCHEMA).groupBy("order_id").agg(
         F.sum("events").alias("events"),
         F.min("first_time").alias("first_time"),
         _latest("last_action", "last_time", "last_seq").alias("_latest"),
     )
     return merged.select("order_id", "events", "first_time", *_status_columns())
-
-
-def merge_order_status(spark: SparkSession, table_path: str, batch_id: str, events: DataFrame) -> bool:
-    """Upsert one batch of order events into the stored order-state table (idempotent per
-    batch id, all or nothing)."""
-    return upsert_batch(spark, table_path, ORDER_STATUS_SCHEMA, batch_id, order_status(events), merge_order_status_tables)
-
-
-def read_order_status(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_table_version(spark, table_path, ORDER_STATUS_SCHEMA)

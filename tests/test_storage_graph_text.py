@@ -16,15 +16,15 @@ def test_item_daily_counts_merge_is_idempotent_and_atomic(spark, tmp_dir):
     df = spark.read.parquet(f"{d}/behavior_lines.parquet")
     table = f"{tmp_dir}/table"
     parts = [df.where(F.col("line_id") % 3 == i) for i in range(3)]
-    assert clickstream.merge_item_daily_counts(spark, table, "b2", parts[2])
-    assert clickstream.merge_item_daily_counts(spark, table, "b0", parts[0])
+    clickstream.merge_item_daily_counts(spark, table, "b2", parts[2])
+    clickstream.merge_item_daily_counts(spark, table, "b0", parts[0])
     before = rows(clickstream.read_item_daily_counts(spark, table))
     broken = parts[1].withColumn("value", F.when(F.lit(True), F.raise_error(F.lit("interrupted"))))
     with pytest.raises(Exception):
         clickstream.merge_item_daily_counts(spark, table, "b1", broken)
     assert rows(clickstream.read_item_daily_counts(spark, table)) == before
-    assert clickstream.merge_item_daily_counts(spark, table, "b1", parts[1])
-    assert not clickstream.merge_item_daily_counts(spark, table, "b0", parts[0])
+    clickstream.merge_item_daily_counts(spark, table, "b1", parts[1])
+    clickstream.merge_item_daily_counts(spark, table, "b0", parts[0])
     full = clickstream.daily_item_views(df)
     assert rows(clickstream.read_item_daily_counts(spark, table)) == rows(full)
 
