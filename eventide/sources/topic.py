@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventide.sources.behavior import parse_behavior_lines
 
@@ -89,3 +90,24 @@ def publish_records(records: DataFrame, bootstrap_servers: str) -> None:
         .option("kafka.acks", "all")
         .save()
     )
+
+
+def publish_stream(
+    lines: DataFrame, bootstrap_servers: str, checkpoint: str, topic: str = DEFAULT_TOPIC, writer_format: str = "kafka", **options: str,
+) -> StreamingQuery:
+    """Publish a stream of lines (``line_id, value``) until all that is there has been written.
+
+    The checkpoint records which lines the broker has acknowledged: started again with the same folder, the job
+    goes on after them. A batch that was cut off is sent again, so every line arrives at least once.
+    ``options`` are those of the writer. Needs the Spark Kafka connector.
+    """
+    return (
+        encode_records(lines, topic).select("topic", "key", "value")
+        .writeStream.format(writer_format)
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("kafka.acks", "all")
+        .option("checkpointLocation", checkpoint)
+        .options(**options)
+        .trigger(availableNow=True)
+        .start()
+    )

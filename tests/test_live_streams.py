@@ -3,9 +3,12 @@
 from pyspark.sql import functions as F
 
 from eventide.plans import clickstream
+from eventide.sources.topic import publish_stream
 from eventide.streaming import jobs
+from eventide.streaming.late import LateRows
 from eventide.streaming.live import start_stream
-from eventide.streaming.markers import BEHAVIOR_END_LINE
+from eventide.streaming.markers import ACCESS_LOG_END_LINE, BEHAVIOR_END_LINE, END_OF_INPUT_SECONDS
+from eventide.streaming.pulse import SOURCES, read_shop_pulse
 from tests.builders import rows, write_tables
 
 
@@ -28,6 +31,58 @@ def test_reports_appear_before_the_input_ends(spark, tmp_dir):
     assert rows(spark.read.parquet(f"{out}_quarantine"), "line_id", "value") == [(2, "no line")]
 
 
+def test_a_wrong_clock_closes_no_window(spark, tmp_dir):
+    """A time in milliseconds is set aside with its reason; lines after it still count, and late ones are reported."""
+    late = LateRows()
+    spark.streams.addListener(late)
+    batches = [["1,7,1,pv,1700000000"], ["1,7,1,pv,1700000000000", "1,7,1,pv,-5"], ["2,7,1,pv,1700000100"],
+               ["3,7,1,pv,1700008000"], ["4,7,1,pv,1700000200"], [BEHAVIOR_END_LINE]]
+    dropped = []
+    for k, batch in enumerate(batches):
+        lines = [(10 * k + n, line) for n, line in enumerate(batch)]
+        spark.createDataFrame(lines, jobs.LINES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_dir}/in")
+        started = start_stream(spark, "hot_items_stream", f"{tmp_dir}/in", f"{tmp_dir}/out", trigger_available_now=True)
+        for query in started:
+            query.awaitTermination()
+        dropped.append(late.dropped(started[0]))
+    spark.streams.removeListener(late)
+    found = jobs.read_ranked_items(spark, f"{tmp_dir}/out/hot_items_stream")
+    assert found.agg(F.max("cnt")).first()[0] == 2 and found.count() == 25
+    assert rows(spark.read.parquet(f"{tmp_dir}/out/hot_items_stream_quarantine"), "line_id", "reason") == [(10, "clock_ahead"), (11, "before_1970")]
+    assert [n > 0 for n in dropped] == [False, False, False, False, True, False]
+
+
+def test_shop_pulse_waits_for_the_slowest_stream(spark, tmp_dir):
+    first = {
+        "behavior_lines": [(1, "1,7,1,pv,10"), (2, "1,7,1,cart,20"), (3, "1,7,1,pv,9000"), (4, "bad")],
+        "access_log_lines": [(1, "ip - - 01/01/1970:00:00:30 +0000 GET /a")],
+        "login_events": [(1, 7, "ip", "error", 40), (2, 7, "ip", "ERROR", 700), (3, 7, "ip", "error", 40_000)],
+        "order_events": [(1, 5, "create", 50), (2, 5, "pay", 400)],
+    }
+    last = {"behavior_lines": [(9, BEHAVIOR_END_LINE)], "access_log_lines": [(9, ACCESS_LOG_END_LINE)],
+            "login_events": [(9, -1, None, None, END_OF_INPUT_SECONDS)], "order_events": [(8, 6, "create", 60), (9, -1, None, END_OF_INPUT_SECONDS)]}
+    counts = []
+    for part in (first, last):
+        for name, data in part.items():
+            spark.createDataFrame(data, SOURCES[name]).coalesce(1).write.mode("append").parquet(f"{tmp_dir}/in/{name}")
+        for query in start_stream(spark, "shop_pulse_stream", f"{tmp_dir}/in", f"{tmp_dir}/out", trigger_available_now=True, latest=20_000):
+            query.awaitTermination()
+        counts.append(rows(read_shop_pulse(spark, f"{tmp_dir}/out/shop_pulse_stream").withColumn("interval_start", F.unix_seconds("interval_start"))))
+    assert counts == [[], [(0, 1, 0, 1, 1, 2, 0), (300, 0, 0, 0, 0, 0, 1), (600, 0, 0, 0, 0, 0, 0), (9000, 1, 0, 0, 0, 0, 0)]]
+    aside = spark.read.parquet(f"{tmp_dir}/out/shop_pulse_stream_quarantine")
+    assert rows(aside, "source", "position", "reason") == [("behavior_lines", 4, "too_few_fields"), ("login_events", 3, "clock_ahead")]
+
+
+def test_publishing_goes_on_after_the_last_written_line(spark, tmp_dir):
+    """Files stand in for the broker: the connector isn't part of Spark, but the rows and the progress are the same."""
+    for batch in ([(1, "a,b"), (2, "")], [(3, "c\r")]):
+        spark.createDataFrame(batch, jobs.LINES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_dir}/in")
+        lines = jobs.parquet_stream(spark, f"{tmp_dir}/in", jobs.LINES_SCHEMA)
+        publish_stream(lines, "unused:1", f"{tmp_dir}/progress", writer_format="parquet", path=f"{tmp_dir}/topic").awaitTermination()
+    assert sorted(map(tuple, spark.read.parquet(f"{tmp_dir}/topic").collect())) == [
+        ("hotitems", None, b""), ("hotitems", None, b"a,b"), ("hotitems", None, b"c\r")]
+
+
 def test_sessions_join_across_restarts(spark, tmp_dir):
     lines = ["1,7,1,pv,1000", "1,7,1,buy,4600", "2,7,1,pv,1000", "1,7,1,cart,2800", "2,7,1,pv,2801"]
     batches = [[(k + 1, line)] for k, line in enumerate(lines)] + [[(9, BEHAVIOR_END_LINE)]]
