@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.plans import clickstream, logins, models, orders, topic, weblog
+from eventide.plans import clickstream, journeys, logins, models, orders, topic, weblog
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -41,6 +41,8 @@ JOBS: dict[str, Job] = {
     "late_rows": clickstream.late_rows,
     "user_retention": clickstream.user_retention,
     "abandoned_carts": clickstream.abandoned_carts,
+    "next_item_suggestions": journeys.next_item_suggestions,
+    "user_recommendations": journeys.user_recommendations,
     # web access log
     "access_log_ingest": weblog.access_log_ingest,
     "access_log_quarantine": weblog.access_log_quarantine,
@@ -53,6 +55,7 @@ JOBS: dict[str, Job] = {
     "url_window_counts": weblog.url_window_counts,
     "url_method_hourly": weblog.url_method_hourly,
     "ip_request_bursts": weblog.ip_request_bursts,
+    "failing_urls_daily": weblog.failing_urls_daily,
     "url_distinct_ips_approx": weblog.url_distinct_ips_approx,
     # topic
     "behavior_topic_ingest": topic.behavior_topic_ingest,
@@ -99,11 +102,11 @@ JOB_QUARANTINE = {
         "hourly_unique_visitors_approx", "item_daily_funnel", "top_items_per_category_daily",
         "user_daily_activity", "item_category_conflicts", "user_sessions", "view_to_buy_conversions",
         "heavy_hitter_items_approx", "item_distinct_viewers_approx", "item_view_forecast", "user_retention",
-        "abandoned_carts", "purchases_after_login_attack"]},
+        "abandoned_carts", "next_item_suggestions", "user_recommendations", "purchases_after_login_attack"]},
     **{name: "access_log" for name in [
         "access_log_ingest", "hot_urls", "hot_urls_report", "hot_urls_approx", "hot_ips", "daily_top_urls",
         "url_window_counts", "url_method_hourly", "ip_request_bursts", "url_distinct_ips_approx",
-        "url_traffic_anomalies"]},
+        "url_traffic_anomalies", "failing_urls_daily"]},
     **{name: "topic" for name in ["behavior_topic_ingest", "hot_items_from_topic", "topic_delivery_lag"]},
 }
 

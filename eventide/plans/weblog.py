@@ -157,6 +157,36 @@ def url_distinct_ips_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return events_and_distinct(_gets(spark, data_dir), keys, "ip", "requests", "ips_estimate")
 
 
+def failing_urls_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day and URL with errors: requests with a status, and those answered with 4xx and 5xx."""
+    status = F.col("status")
+    answered = parse_access_log(_lines(spark, data_dir)).where(F.col("reason").isNull() & status.isNotNull())
+    return (
+        answered.groupBy(epoch_day(ts_seconds(F.col("ts"))).alias("day"), "url")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count_if(status.between(400, 499)).alias("client_errors"),
+            F.count_if(status.between(500, 599)).alias("server_errors"),
+        )
+        .where("client_errors + server_errors > 0")
+    )
+
+
+FAILING_URLS_DAILY_SQL = r"""
+WITH al_split AS (SELECT string_split(value, ' ') AS f FROM access_log_lines),
+answered AS (
+  SELECT f[7] AS url, f[8]::INTEGER AS status, try_strptime(f[4], '%d/%m/%Y:%H:%M:%S') AS ts
+  FROM al_split
+  WHERE len(f) >= 8 AND regexp_full_match(f[8], '[0-9]{3}')
+    AND regexp_full_match(f[4], '[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND substr(f[4], 18, 2)::INTEGER < 60)
+SELECT ts::DATE AS day, url, count(*) AS requests,
+       count(*) FILTER (status BETWEEN 400 AND 499) AS client_errors,
+       count(*) FILTER (status BETWEEN 500 AND 599) AS server_errors
+FROM answered WHERE ts IS NOT NULL GROUP BY 1, 2
+HAVING count(*) FILTER (status BETWEEN 400 AND 599) > 0"""
+
+
 def access_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse repeated access log lines, keeping the first ``line_id`` and the number of copies."""
     return dedup_lines(_lines(spark, data_dir))

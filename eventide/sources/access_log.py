@@ -20,7 +20,9 @@ QUARANTINE_COLUMNS = ["line_id", "value", "reason"]
 
 
 def parse_access_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``ip, user, ts, method, url`` and ``reason`` (null for valid lines) to ``lines``.
+    """Add ``ip, user, ts, method, url, status`` and ``reason`` (null for valid lines) to ``lines``.
+
+    ``status`` is the response code of lines that have one of exactly three digits; a line without it is valid.
 
     The split array is computed in its own projection and the parsed fields come out of a
     one-row generator, so each line is split and its time parsed once (see
@@ -42,6 +44,7 @@ def parse_access_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
         "ts": ts,
         "method": field(parts, 6),
         "url": field(parts, 7),
+        "status": F.when(field(parts, 8).rlike(r"\A[0-9]{3}\z"), field(parts, 8).try_cast("int")),
         "reason": reason,
     }
     return staged.select(*lines.columns, once(parsed))
