@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.plans import clickstream, journeys, logins, models, orders, topic, weblog
+from eventide.plans import clickstream, journeys, logins, models, orders, reach, topic, weblog
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -41,6 +41,7 @@ JOBS: dict[str, Job] = {
     "late_rows": clickstream.late_rows,
     "user_retention": clickstream.user_retention,
     "abandoned_carts": clickstream.abandoned_carts,
+    "category_reach_weekly_approx": reach.category_reach_weekly_approx,
     "next_item_suggestions": journeys.next_item_suggestions,
     "user_recommendations": journeys.user_recommendations,
     # web access log
@@ -102,7 +103,7 @@ JOB_QUARANTINE = {
         "hourly_unique_visitors_approx", "item_daily_funnel", "top_items_per_category_daily",
         "user_daily_activity", "item_category_conflicts", "user_sessions", "view_to_buy_conversions",
         "heavy_hitter_items_approx", "item_distinct_viewers_approx", "item_view_forecast", "user_retention",
-        "abandoned_carts", "next_item_suggestions", "user_recommendations", "purchases_after_login_attack"]},
+        "abandoned_carts", "category_reach_weekly_approx", "next_item_suggestions", "user_recommendations", "purchases_after_login_attack"]},
     **{name: "access_log" for name in [
         "access_log_ingest", "hot_urls", "hot_urls_report", "hot_urls_approx", "hot_ips", "daily_top_urls",
         "url_window_counts", "url_method_hourly", "ip_request_bursts", "url_distinct_ips_approx",
