@@ -1,29 +1,48 @@
 """Personal data in texts: fixed formats first, then identifiers found by the words before them.
 
-Spans of fixed formats (email, ip, card, phone) are certain. They are also the seeds of a bootstrap:
-the words before them become patterns, each pattern is trusted as far as the numbers that follow it
-are known identifiers, and numbers that trusted patterns introduce become identifiers themselves,
-which strengthens further patterns. Everything is DataFrame functions.
+Spans of fixed formats (email, ip, card, phone) are certain. Numbers of these formats, and codes that a
+text itself calls a password or the like, are the seeds of a bootstrap: the words before them become
+patterns, patterns that mostly introduce known identifiers are trusted, and what trusted patterns
+introduce becomes known itself, which strengthens further patterns. Everything is DataFrame functions.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.documents import read_documents
 from eventide.llm.storage import saved
 
-#: Kind, what a text must contain, and the format. Possessive groups keep long matches off Java's stack.
+#: Kind, what a text must contain, and the format. Possessive groups keep long matches off Java's stack, and
+#: no format starts inside a run that it has tried already, so that the time grows with the text's length.
 FORMATS = {
     "email": ("@", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
-    "ip": (".", r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"),
+    "ip": (".", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"),
     "card": ("", r"[0-9](?:[\x20-]?[0-9])++"),
     "phone": ("+", r"\+[0-9][\x20().0-9-]+[0-9]"),
-    "other": ("", r"(?<![A-Za-z0-9@.+(-])[0-9(][0-9().\x20-]{5,}[0-9](?![A-Za-z0-9@-])"),
+    "number": ("", r"(?<![A-Za-z0-9@.+(-])[0-9(][0-9().\x20-]{5,36}[0-9](?![A-Za-z0-9@-])"),
+    "code": ("", r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[A-Za-z0-9_+/-]{8,}+"),
 }
 KINDS = ("email", "ip", "card", "phone")
 _DIGIT = "[0-9]"
+#: What stands before a code that is a secret by its own text's account.
+_SECRET_NAME = r"""(?i)(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)["']?\s?[:=]\s?["']?$"""
+
+
+@dataclass(frozen=True)
+class Trust:
+    """When the words before a number or code are trusted to introduce identifiers of a kind.
+
+    They introduce ``least`` known ones or more, which are ``share`` or more of all that they introduce
+    and ``lift`` times the share of known ones elsewhere. Words that may stand before anything fail the last.
+    """
+
+    least: int = 5
+    share: float = 0.4
+    lift: float = 2.0
 
 
 def _is_valid(kind: Column, value: Column) -> Column:
@@ -32,14 +51,14 @@ def _is_valid(kind: Column, value: Column) -> Column:
     return (F.when(kind == "email", True)
             .when(kind == "ip", ~F.exists(F.split(value, r"\."), lambda p: ~p.rlike("^0*([0-9]{1,2}|1[0-9][0-9]|2[0-4][0-9]|25[0-5])$")))
             .when(kind == "card", long(14, 19) & F.call_function("luhn_check", digits))
-            .when(kind == "phone", long(10, 15)).otherwise(long(7, 19)))
+            .when(kind == "phone", long(10, 15)).when(kind == "number", long(7, 19)).otherwise(True))
 
 
 def format_spans(rows: DataFrame, key: str, text: str) -> DataFrame:
     """Leftmost non-overlapping matches per kind that pass their check: key, kind, start, end, before.
 
     Offsets are code points, ``end`` exclusive. ``before`` is up to 60 characters before the match.
-    Kind ``other`` holds further numbers that look like identifiers.
+    Kinds ``number`` and ``code`` (letters and digits) hold what else may be an identifier.
     """
     content = F.col("content")
 
@@ -62,76 +81,95 @@ def format_spans(rows: DataFrame, key: str, text: str) -> DataFrame:
             .where(_is_valid(F.col("kind"), F.col("value"))))
 
 
-def discovered_spans(spans: DataFrame, rounds: int = 3, trust: float = 0.9) -> DataFrame:
-    """Spans of kind ``other`` that the words before them give away, with the kind they then have.
-
-    The graph links each span to the last word and the last two words before it. A pattern's score is
-    the sum of its spans' beliefs in a kind over their number plus one; a span of fixed format is
-    believed fully, another as far as its best pattern. After ``rounds`` rounds, spans of belief
-    ``trust`` or more count. Patterns are counted, never gathered, so a frequent one is cheap.
+def _contexts(spans: DataFrame) -> DataFrame:
+    """Numbers and codes with the last one, two and three words before each, and its kind where that is known."""
+    certain = F.col("kind").isin(*KINDS)
+    before = Window.partitionBy("key").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    after = Window.partitionBy("key").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
+    taken = ((F.coalesce(F.max(F.when(certain, F.col("end"))).over(before), F.lit(0)) > F.col("start"))
+             | F.coalesce(F.min(F.when(certain, F.col("start"))).over(after) < F.col("end"), F.lit(False)))
+    words = F.slice(F.reverse(F.split(F.trim(F.lower("before")), r"\s+")), 1, 3)
+    patterns = F.transform(F.sequence(F.lit(1), F.size("words")), lambda n: F.struct(
+        n.alias("n_words"), F.array_join(F.reverse(F.slice("words", 1, n)), " ").alias("pattern")))
+    known = (F.when(F.col("kind").isin("card", "phone"), F.col("kind"))
+             .when((F.col("kind") == "code") & F.col("before").rlike(_SECRET_NAME), "secret"))
+    return (spans.where(F.col("key").isNotNull()).withColumn("taken", taken)
+            .where(F.col("kind").isin("card", "phone") | (~certain & ~F.col("taken")))
+            .select("key", "start", "end", (F.col("kind") == "code").alias("code"), known.alias("known"),
+                    (~certain).alias("free"), words.alias("words"))
+            .select("key", "start", "end", "code", "known", "free", F.inline(patterns)))
+
+
+def discovered_spans(spans: DataFrame, trust: Trust = Trust()) -> DataFrame:
+    """Numbers and codes that the words before them give away: key, kind, start, end.
+
+    The graph links each span to the last one, two and three words before it. A pattern's score is the
+    share of known identifiers among its spans. What trusted patterns introduce is known in the next
+    round, until a round finds nothing new. Patterns are counted, never gathered, so a frequent one is cheap.
     """
-    known = spans.where(F.col("kind") != "other").select("key", F.col("start").alias("s"), F.col("end").alias("e"))
-    free = spans.where(F.col("kind") == "other").join(
-        known, "key", "left").groupBy("key", "start", "end", "before").agg(
-        F.coalesce(F.bool_or((F.col("s") < F.col("end")) & (F.col("e") > F.col("start"))), F.lit(False)).alias("taken"))
-    nodes = spans.where(F.col("kind") != "other").select("key", "kind", "start", "end", "before").unionByName(
-        free.where(~F.col("taken")).select("key", F.lit(None).cast("string").alias("kind"), "start", "end", "before"))
-    words = F.slice(F.reverse(F.split(F.trim(F.lower("before")), r"\s+")), 1, 2)
-    links = saved(nodes.withColumn("words", words).select(
-        "key", "kind", "start", "end", F.explode(F.array_distinct(F.array(
-            F.get("words", F.lit(0)), F.concat_ws(" ", F.reverse("words"))))).alias("pattern")).where("pattern != ''"), "patterns")
-    seeds = links.where("kind is not null").groupBy("pattern", "kind").agg(F.count("*").cast("double").alias("sure"))
-    unsure = links.where("kind is null").select("key", "start", "end", "pattern")
-    sizes = links.groupBy("pattern").agg(F.count("*").alias("size"))
-    beliefs = None
-    for _ in range(rounds):
-        votes = seeds
-        if beliefs is not None:
-            votes = seeds.unionByName(unsure.join(beliefs, ["key", "start", "end"]).groupBy("pattern", "kind").agg(
-                F.sum("belief").alias("sure"))).groupBy("pattern", "kind").agg(F.sum("sure").alias("sure"))
-        scores = votes.join(sizes, "pattern").select("pattern", "kind", (F.col("sure") / (F.col("size") + 1)).alias("score"))
-        beliefs = unsure.join(scores, "pattern").groupBy("key", "start", "end").agg(
-            F.max_by("kind", F.struct("score", "kind")).alias("kind"), F.max("score").alias("belief"))
-        beliefs = saved(beliefs, "beliefs")
-    return beliefs.where(F.col("belief") >= trust).select("key", "kind", "start", "end")
+    links = saved(_contexts(spans), "patterns")
+    sizes = saved(links.groupBy("code", "pattern").agg(F.count("*").alias("size")), "sizes")
+    every = links.where("n_words = 1").groupBy("code").agg(F.count("*").alias("every"))
+    span, link = ["key", "start", "end"], ["code", "pattern", "n_words"]
+    seeds = links.where("known is not null")
+    votes = saved(seeds.groupBy(*link, F.col("known").alias("kind")).agg(F.count("*").alias("sure")), "votes")
+    found = seeds.where("free and n_words = 1").select(*span, F.col("known").alias("kind"))
+    unsure = links.where("known is null")
+    while True:
+        all_sure = votes.where("n_words = 1").groupBy("code", "kind").agg(F.sum("sure").alias("all_sure"))
+        elsewhere = (F.col("all_sure") - F.col("sure")) / F.greatest(F.col("every") - F.col("size"), F.lit(1))
+        score = F.col("sure") / F.col("size")
+        trusted = (votes.join(sizes, ["code", "pattern"]).join(F.broadcast(all_sure.join(every, "code")), ["code", "kind"])
+                   .where((F.col("pattern") != "") & (F.col("sure") >= trust.least) & (score >= trust.share) & (score >= trust.lift * elsewhere))
+                   .select(*link, "kind", score.alias("score")))
+        new = saved(unsure.join(trusted, link).groupBy(*span).agg(F.max_by("kind", F.struct("score", "kind")).alias("kind")), "found")
+        if new.isEmpty():
+            return found
+        found = found.unionByName(new)
+        more = unsure.join(new, span).groupBy(*link, "kind").agg(F.count("*").alias("sure"))
+        votes = saved(votes.unionByName(more).groupBy(*link, "kind").agg(F.sum("sure").alias("sure")), "votes")
+        unsure = saved(unsure.join(new, span, "left_anti"), "unsure")
 
 
 def private_spans(rows: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """All personal data of all texts: key, kind, start, end, and ``found`` for spans of no fixed format.
 
-    ``key`` must tell texts apart. Null and empty texts have none.
+    ``key`` must tell texts apart. Null and empty texts have none, and texts of a null key only fixed formats.
     """
     spans = saved(format_spans(rows, key, text), "spans")
-    fixed = spans.where(F.col("kind") != "other").select("key", "kind", "start", "end", F.lit(False).alias("found"))
+    fixed = spans.where(F.col("kind").isin(*KINDS)).select("key", "kind", "start", "end", F.lit(False).alias("found"))
     return fixed.unionByName(discovered_spans(spans).withColumn("found", F.lit(True))).withColumnRenamed("key", key)
 
 
-def redacted(text: Column, spans: Column) -> Column:
-    """``text`` with each of its ``spans`` (ascending structs of start, end, kind) replaced by its kind.
+def span_cuts(spans: DataFrame, key: str, name: str) -> DataFrame:
+    """``key`` and ``name``, the spans of one text in order, each with the place that earlier ones reach (``reached``)."""
+    earlier = Window.partitionBy(key).orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.coalesce(F.max("end").over(earlier), F.lit(0)).alias("reached")
+    return spans.select(key, F.struct("start", "end", "kind", reached).alias("cut")).groupBy(key).agg(
+        F.sort_array(F.collect_list("cut")).alias(name))
 
-    Overlapping spans leave one mark for each span that adds characters.
-    """
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
 
-    def step(so_far: Column, span: Column) -> Column:
-        gap = F.substring(text, (so_far["at"] + 1).cast("int"), F.greatest(span["start"] - so_far["at"], F.lit(0)).cast("int"))
-        mark = F.when(span["end"] > so_far["at"], F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))).otherwise("")
-        return F.struct(F.greatest(so_far["at"], span["end"]).alias("at"), F.concat(so_far["out"], gap, mark).alias("out"))
+def redacted(text: Column, cuts: Column) -> Column:
+    """``text`` with each span of ``cuts`` (see ``span_cuts``) replaced by its kind.
 
-    rest = lambda x: F.concat(x["out"], F.substring(text, (x["at"] + 1).cast("int"), F.length(text)))
-    return F.aggregate(spans, start, step, rest)
+    Overlapping spans leave one mark for each span that adds characters.
+    """
+    part = lambda start, length: F.substring(text, (start + 1).cast("int"), length.cast("int"))
+    piece = lambda x: F.when(x["end"] > x["reached"], F.concat(
+        part(x["reached"], F.greatest(x["start"] - x["reached"], F.lit(0))), F.lit("<"), F.upper(x["kind"]), F.lit(">"))).otherwise("")
+    return F.concat(F.array_join(F.transform(cuts, piece), ""), part(F.array_max(F.transform(cuts, lambda x: x["end"])), F.length(text)))
 
 
 def document_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data of every document; the counts and the digest cover fixed formats only."""
     documents = read_documents(spark, data_dir)
-    order = F.when(F.col("kind") == "email", 0).when(F.col("kind") == "ip", 1).when(F.col("kind") == "card", 2).otherwise(3)
+    order = F.array_position(F.array(*[F.lit(kind) for kind in (*KINDS, "secret")]), F.col("kind"))
     told = F.struct("start", order.alias("order"), F.concat_ws(":", "kind", F.col("start").cast("string"), F.col("end").cast("string")).alias("span"), "found")
     joined = lambda spans: F.array_join(F.transform(spans, lambda x: x["span"]), ",")
     found = private_spans(documents).groupBy("doc_id").agg(
         F.sort_array(F.collect_list(told)).alias("all"),
-        *[F.count(F.when((F.col("kind") == kind) & ~F.col("found"), 1)).alias(f"n_{kind}") for kind in KINDS])
+        F.count("*").alias("n_spans"), *[F.count(F.when((F.col("kind") == kind) & ~F.col("found"), 1)).alias(f"n_{kind}") for kind in KINDS])
     return documents.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id", *[F.coalesce(f"n_{kind}", F.lit(0)).cast("long").alias(f"n_{kind}") for kind in KINDS],
         F.sha2(F.coalesce(joined(F.filter("all", lambda x: ~x["found"])), F.lit("")), 256).alias("base_sha256"),
-        F.coalesce(joined(F.col("all")), F.lit("")).alias("spans"))
+        F.coalesce(joined(F.col("all")), F.lit("")).alias("spans"), F.coalesce("n_spans", F.lit(0)).alias("n_spans"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from eventide.llm.fingerprints import anchors, edited_documents, hashes, likeness, with_next
 from eventide.llm.mixing import mix_sources
-from eventide.llm.private_data import private_spans
+from eventide.llm.private_data import private_spans, redacted, span_cuts
 from eventide.llm.url_filter import judge_urls
 
 WORDS = [f"word{k * k}" for k in range(300)]
@@ -84,12 +84,45 @@ def test_private_data_of_fixed_formats(documents):
                    for m in re.finditer(plain, text or "") if _is_valid(kind, m[0])}
 
 
+def _found(rows, texts):
+    return {(r.kind, texts[r.doc_id][r.start: r.end]) for r in private_spans(rows).where("found").collect()}
+
+
 def test_words_before_known_numbers_give_others_away(documents):
     """Telephone numbers are made up for the test."""
     known = [f"word{k} call me: +1 (555) 010-{1000 + k} bye" for k in range(60)]
-    texts = [*known, "please call me: 555-010-7777 now", "about 555-010-8888 things"]
-    found = private_spans(documents(texts)).where("found").collect()
-    assert [(r.doc_id, r.kind, texts[r.doc_id][r.start: r.end]) for r in found] == [(60, "phone", "555-010-7777")]
+    unseen = [f"please call me: 555-010-{7000 + k} now" for k in range(60)]
+    others = [f"about 555-010-{8000 + k} things" for k in range(60)]
+    texts = [*known, *unseen, *others]
+    assert _found(documents(texts), texts) == {("phone", f"555-010-{7000 + k}") for k in range(60)}
+
+
+def test_words_before_anything_give_nothing_away(documents):
+    """Telephone numbers are made up for the test."""
+    texts = [f"a{k} the +1 (555) 010-{1000 + k}" for k in range(30)] + [f"b{k} the 20260{1000 + k}" for k in range(60)]
+    assert _found(documents(texts), texts) == set()
+
+
+def test_named_secrets_give_others_away(documents):
+    """Credentials are made up for the test."""
+    named = [f'login with token = "a1b2c3d4e{k}"' for k in range(8)]
+    texts = [*named, 'login with "f6e5d4c3b2"', "commit f6e5d4c3b2a1", "Password: hunter2hunter2, a@b.co"]
+    expected = {("secret", f"a1b2c3d4e{k}") for k in range(8)} | {("secret", "hunter2hunter2")}
+    assert _found(documents(texts), texts) == expected
+
+
+def test_private_data_in_very_long_texts(documents):
+    """Each text would take hours if the time grew with the square of its length."""
+    texts = ["1" * 1_000_000 + ".", "( " * 500_000, "a1-" * 300_000 + "@", "1.1.1 " * 150_000]
+    kinds = {r.kind for r in private_spans(documents(texts)).collect()}
+    assert kinds <= {"card"}
+
+
+def test_redaction_marks_spans_once(documents):
+    cuts = [(2, 5, "card"), (4, 7, "phone"), (5, 6, "ip"), (8, 9, "ip")]
+    spans = documents(["0123456789"]).sparkSession.createDataFrame([(0, *cut) for cut in cuts], "doc_id long, start long, end long, kind string")
+    rows = documents(["0123456789"]).join(span_cuts(spans, "doc_id", "cuts"), "doc_id")
+    assert rows.select(redacted(F.col("text"), F.col("cuts"))).first()[0] == "01<CARD><PHONE>7<IP>9"
 
 
 def test_url_verdicts(spark):
