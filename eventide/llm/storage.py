@@ -2,17 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+
+from pyspark.sql import DataFrame, SparkSession
 
 from eventide.session import new_work_dir
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet under ``spark.checkpoint.dir`` and return it read back.
 
-    The plan behind ``df`` is then never run again, neither by later steps nor after a failure.
-    The folder stays until the shared folder is cleaned.
+    The plan behind ``df`` is then never run again, neither by later steps nor after a failure, so its
+    shuffle files go at once. The folder stays until the shared folder is cleaned, or the end of a
+    function marked ``keeps_result_only``.
     """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    if (made := _made.get()) is not None:
+        made.append(path)
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def keeps_result_only(work: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Save the table that ``work(spark, ...)`` returns, then delete all tables that it saved on the way."""
+    @wraps(work)
+    def whole(spark: SparkSession, *rest) -> DataFrame:
+        made: list[str] = []
+        token = _made.set(made)
+        try:
+            result = work(spark, *rest)
+        finally:
+            _made.reset(token)
+        result = saved(result, work.__name__)
+        for path in made:
+            _delete(spark, path)
+        return result
+
+    return whole
