@@ -17,6 +17,9 @@ from eventide.llm.private_data import private_spans, redacted, span_cuts
 from eventide.llm.shingle_join import similar_texts
 from eventide.llm.storage import keeps_result_only, saved
 
+#: Belief in a language from which it replaces the one that a document came with.
+LITTLE_DOUBT = 0.99
+
 
 def _new_name(docs: DataFrame, name: str) -> str:
     """``name``, made longer until no column of ``docs`` has it."""
@@ -41,11 +44,17 @@ def _content() -> Column:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any letter; name the language where it is missing and can be told."""
+    """Drop documents without any letter; tell the language of every other one from its text.
+
+    What the text says replaces a missing language, and a wrong one if the text leaves little doubt. Languages
+    that weren't learned can't be recognised, so documents of these keep theirs.
+    """
     found = _new_name(docs, "found")
-    unnamed = F.when(F.col("lang").isNull(), F.col("text"))
-    told = docs.where(F.col("text").rlike(r"\p{L}")).withColumn(found, language_of(learn_languages(docs), unnamed)["lang"])
-    return told.withColumn("lang", F.coalesce("lang", F.nullif(F.col(found), F.lit(UNDETERMINED)))).select(*docs.columns)
+    model = learn_languages(docs)
+    told = docs.where(F.col("text").rlike(r"\p{L}")).withColumn(found, language_of(model, F.col("text")))
+    language = F.nullif(F.col(found)["lang"], F.lit(UNDETERMINED))
+    kept = F.col("lang").isNotNull() & (~F.col("lang").isin(model.languages) | (F.col(found)["score"] < LITTLE_DOUBT))
+    return told.withColumn("lang", F.when(kept, F.col("lang")).otherwise(F.coalesce(language, "lang"))).select(*docs.columns)
 
 
 @keeps_result_only

@@ -170,6 +170,14 @@ def test_documents_stay_when_no_language_is_named(spark, documents, tmp_dir):
     assert {(r.doc_id, r.text, r.lang) for r in kept} == {(0, "some words", None), (4, "é", None)}
 
 
+def test_wrong_languages_are_put_right(spark, documents, tmp_dir):
+    """The languages are made up for the test. The last text is of both: it keeps the one it came with, if any."""
+    one, other = "balo mitu loba tumi " * 5, "kresch orgund schorg undkre " * 5
+    texts, langs = [one, other] * 20 + [one, other, "balo kresch", "balo kresch"], ["aa", "bb"] * 20 + ["bb", None, "bb", None]
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.known_languages(spark, documents(texts, langs), tmp_dir).collect()}
+    assert [kept[k] for k in range(len(texts) - 1)] == ["aa", "bb"] * 20 + ["aa", "bb", "bb"] and kept[len(texts) - 1] in ("aa", "bb")
+
+
 def test_pipeline_tells_rows_apart_without_ids(spark, documents, tmp_dir):
     """Ids are repeated or null; the addresses are made up for the test."""
     texts = ["write to jo@a.example today", "write to jo@a.example today", "other words, then a long way on kim@b.example", "no address at all here", "null id and al@c.example"]
