@@ -1,7 +1,9 @@
+import random
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from eventide.operators import windows
 from eventide.plans import clickstream, weblog
 from tests.builders import rows, write_tables
 
@@ -135,3 +137,18 @@ def test_report_label_across_daylight_saving_switch(spark, tmp_dir):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert "Time: 2026-03-08 02:00:00.0" in labels and "Time: 2026-03-08 01:10:00.0" in labels
     assert len(labels) == 12
+
+
+def _plan(df):
+    """The physical plan from the result down to the tables."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_distinct_counts_of_busy_keys_equal_a_plain_version(spark):
+    rnd = random.Random(9)
+    events = spark.createDataFrame([(rnd.choice([1, 1, 1, 2, 3]), rnd.randint(1, 6), rnd.randint(-100, 500)) for _ in range(400)], "k long, v long, sec long")
+    for least in (1, 2, 12, 17):
+        found = windows.sliding_counts_distinct(events, "k", "v", 30, 10, min_count=least)
+        assert rows(found) == rows(windows.sliding_counts_distinct(events, "k", "v", 30, 10).where(F.col("cnt") >= least))
+    # Only what is near a busy time is spread over windows.
+    assert _plan(found).index("Generate explode") < _plan(found).index("LeftSemi")
