@@ -20,6 +20,7 @@ from eventide.operators.windows import (
     sliding_counts,
     sliding_counts_distinct,
     top_n,
+    window_growth,
     window_top_n,
 )
 from eventide.sources.behavior import behavior_events, behavior_quarantine as quarantine_lines, behaviors
@@ -222,36 +223,8 @@ def item_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trending_items(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
-    """Every 5 minutes, the ``n`` items whose last-hour views grew most over the hour before.
-
-    Each 5-minute pane count is fanned out once as the current count of the 12 windows holding it
-    and once as the previous-hour count of the 12 windows one hour later, so current and previous
-    counts meet in a single aggregation instead of a self-join.
-    """
-    slide, size = 300, HOUR
-    panes = (
-        _views(spark, data_dir)
-        .select("item_id", floor_seconds(F.col("sec"), slide).alias("_pane"))
-        .groupBy("_pane", "item_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    offsets = F.sequence(F.lit(1), F.lit(2 * size // slide))
-    fanned = panes.select(
-        "item_id", "_pane", "_n", F.explode(offsets).alias("_k")
-    ).select(
-        "item_id",
-        (F.col("_pane") + F.col("_k") * slide).alias("_end"),
-        F.when(F.col("_k") <= size // slide, F.col("_n")).otherwise(0).alias("_cur"),
-        F.when(F.col("_k") > size // slide, F.col("_n")).otherwise(0).alias("_prev"),
-    )
-    growth = (
-        fanned.groupBy("_end", "item_id")
-        .agg(F.sum("_cur").alias("cnt"), F.sum("_prev").alias("prev_cnt"))
-        .where(F.col("cnt") > 0)
-        .withColumn("growth", F.col("cnt") - F.col("prev_cnt"))
-        .where(F.col("growth") > 0)
-        .withColumn("window_end", F.timestamp_seconds("_end"))
-    )
+    """Every 5 minutes, the ``n`` items whose last-hour views grew most over the hour before."""
+    growth = window_growth(_views(spark, data_dir), "item_id", HOUR, 300).withColumn("window_end", F.timestamp_seconds("_end"))
     ranked = top_n(growth, "window_end", [F.col("growth").desc(), F.col("item_id").asc()], n)
     return ranked.select("window_end", "item_id", "cnt", "prev_cnt", "growth", "rank")
 

@@ -144,6 +144,22 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_window_growth_equals_a_plain_version(spark):
+    rnd = random.Random(8)
+    events = [(rnd.choice([1, 1, 2, 3, None]), rnd.choice([rnd.randint(-50, 200), rnd.randint(0, 900)])) for _ in range(300)]
+    expected = []
+    for key in (1, 2, 3, None):
+        for end in range(-60, 1200, 10):
+            within = lambda start, stop: sum(k == key and start <= sec < stop for k, sec in events)
+            now, before = within(end - 30, end), within(end - 60, end - 30)
+            if now > before:
+                expected.append((end, key or 0, now, before, now - before))
+    found = windows.window_growth(spark.createDataFrame(events, "k long, sec long"), "k", 30, 10)
+    assert rows(found.fillna(0, "k")) == sorted(expected)
+    # Windows are spread out after the last shuffle.
+    assert _plan(found).index("Generate explode") < _plan(found).index("Exchange")
+
+
 def test_distinct_counts_of_busy_keys_equal_a_plain_version(spark):
     rnd = random.Random(9)
     events = spark.createDataFrame([(rnd.choice([1, 1, 1, 2, 3]), rnd.randint(1, 6), rnd.randint(-100, 500)) for _ in range(400)], "k long, v long, sec long")
