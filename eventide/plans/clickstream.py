@@ -471,19 +471,21 @@ def late_rows(spark: SparkSession, data_dir: str, lateness: int = 300, size: int
     ``dropped``, the number of lines that window lost.
     """
     events = _events(spark, data_dir)
-    regular = events.withColumn("_regular", F.when(F.col("sec") <= plausible_end(events), F.col("sec")))
-    marked = arrival_watermarks(regular, "line_id", "_regular", lateness)
-    late = marked.where((F.col("behavior") == "pv") & F.col("_wm").isNotNull())
+    regular = F.when(F.col("sec") <= plausible_end(events), F.col("sec")).alias("_regular")
+    arrived = events.select("line_id", "sec", (F.col("behavior") == "pv").alias("_viewed"), regular)
+    marked = arrival_watermarks(arrived, "line_id", "_regular", lateness)
+    late = marked.where(F.col("_viewed") & F.col("_wm").isNotNull())
     closed = late.select(
-        "line_id", "ts", "_wm", F.explode(F.sequence(
+        "line_id", "sec", "_wm", F.explode(F.sequence(
             floor_seconds(F.col("sec"), slide) + slide, floor_seconds(F.col("sec"), slide) + size, F.lit(slide)
         )).alias("_end")
     ).where(F.col("_end") <= F.col("_wm"))
+    # One small row per window goes to the late lines, which can be many times the input, not the other way round.
     per_window = closed.groupBy("_end").agg(F.count(F.lit(1)).alias("dropped"))
-    return closed.join(per_window, "_end").select(
+    return closed.join(F.broadcast(per_window), "_end").select(
         F.timestamp_seconds("_end").alias("window_end"),
         "line_id",
-        "ts",
+        F.timestamp_seconds("sec").alias("ts"),
         F.timestamp_seconds("_wm").alias("watermark"),
         "dropped",
     )

@@ -114,3 +114,17 @@ def test_retention_by_day_of_first_activity(spark, tmp_dir):
     found = clickstream.user_retention(spark, write_tables(spark, tmp_dir, behavior_lines=lines))
     assert rows(found.select(F.unix_date("cohort_day"), "days_after", "cohort_users", "active_users", "retention")) == [
         (0, 0, 2, 2, 1.0), (0, 2, 2, 1, 0.5), (2, 0, 1, 1, 1.0)]
+
+
+def test_late_rows_stay_where_they_are(spark, tmp_dir):
+    """Each window's number of late lines goes to the lines, also where Spark would shuffle both."""
+    lines = ["1,7,1,pv,100000", "1,7,1,pv,90000", "2,7,1,pv,90001"]
+    folder = write_tables(spark, tmp_dir, behavior_lines=lines)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        late = clickstream.late_rows(spark, folder)
+        assert "BroadcastHashJoin [_end" in late._jdf.queryExecution().executedPlan().toString()
+        assert {(r.line_id, r.dropped) for r in late.collect()} == {(2, 2), (3, 2)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
