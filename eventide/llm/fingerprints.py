@@ -12,11 +12,10 @@ from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from eventide.llm.documents import read_documents
-from eventide.llm.storage import saved
 
 KEPT = 64
 RUN, INNER = 16, 8
@@ -72,17 +71,28 @@ def as_text(marks: Column) -> Column:
     return F.array_join(F.transform(marks, lambda x: F.lpad(F.hex(x.cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
 
 
-def with_next(ids: DataFrame, key: str) -> DataFrame:
-    """``ids`` with ``next_key``: the next greater ``key``, and after the last the first.
+def beside_next(rows: DataFrame, key: str) -> tuple[DataFrame, WindowSpec]:
+    """``rows`` in ranges of the unique ``key``, and the window in which each row is followed by the next.
 
-    Ranges of keys are put in order side by side; only the first key of each range meets the others.
+    The first row of each range is there again at the end of the range before, and the very first at the end of
+    the last, with ``again`` true; only the first keys of the ranges reach the driver.
     """
-    ranged = saved(ids.repartitionByRange(key).withColumn("part", F.spark_partition_id()), "ranges")
-    parts = ranged.groupBy("part").agg(F.min(key).alias("own_first"))
-    after = F.coalesce(F.lead("own_first").over(Window.orderBy("part")), F.min("own_first").over(Window.partitionBy()))
-    follows = F.lead(key).over(Window.partitionBy("part").orderBy(key))
-    return (ranged.withColumn("follows", follows).join(parts.select("part", after.alias("after")), "part")
-            .withColumn("next_key", F.coalesce("follows", "after")).drop("part", "follows", "after"))
+    # A given number of ranges stays as it is; keys alone are so small that Spark would put all into one.
+    # Several for each task even out what the tasks get.
+    ranges = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.select(key).repartitionByRange(ranges, key).groupBy(F.spark_partition_id()).agg(F.min(key).alias("first"))
+    firsts = sorted(row["first"] for row in ranged.collect())
+    part = F.size(F.filter(F.array(*map(F.lit, firsts)), lambda first: first <= F.col(key)))
+    before = F.when(part > 1, part - 1).otherwise(len(firsts))
+    parts = F.when(F.col(key).isin(firsts), F.array(part, before)).otherwise(F.array(part))
+    placed = rows.select("*", F.posexplode(parts).alias("copy", "part")).withColumn("again", F.col("copy") == 1).drop("copy")
+    return placed, Window.partitionBy("part").orderBy("again", key)
+
+
+def with_next(ids: DataFrame, key: str) -> DataFrame:
+    """``ids`` with ``next_key``: the next greater ``key``, and after the last the first."""
+    placed, in_order = beside_next(ids, key)
+    return placed.withColumn("next_key", F.lead(key).over(in_order)).where(~F.col("again")).drop("part", "again")
 
 
 def edited_documents(documents: DataFrame) -> DataFrame:
@@ -91,19 +101,18 @@ def edited_documents(documents: DataFrame) -> DataFrame:
     The last quarter of the code points gives way to as many of the next document, or to all it has.
     ``marks``, ``edited_marks`` and ``next_marks`` are the distinct anchor hashes of the document, of its
     edited text and of the next document. Anchors before the edit stay; only those after it are sought anew.
+    Texts are shuffled once, and anchors are sought after that, since they take more room than the text.
     """
-    text = F.coalesce("text", F.lit(""))
-    texts = documents.select("doc_id", text.alias("text"), F.floor(F.length(text) / 4).cast("int").alias("quarter"))
-    kept = F.length("text") - F.col("quarter")
+    placed, in_order = beside_next(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "doc_id")
+    quarter = F.floor(F.length("text") / 4).cast("int")
+    kept = F.length("text") - quarter
+    head = F.substring(F.lead("text").over(in_order), F.lit(1), quarter)
     unedited = _let(kept, lambda end: F.filter("anchors", lambda x: x["at"] + RUN <= end))
-    marked = saved(texts.withColumn("anchors", anchors(F.col("text"))).select(
-        "doc_id", "text", "quarter", hashes(F.col("anchors")).alias("marks"), F.size(hashes(unedited)).alias("stay")), "anchors")
-    order = with_next(texts.select("doc_id", "quarter"), "doc_id").withColumnRenamed("doc_id", "owner").withColumnRenamed("quarter", "room")
-    heads = marked.join(order, F.col("doc_id") == F.col("next_key")).select(
-        "owner", F.substring("text", F.lit(1), F.col("room")).alias("head"), F.col("marks").alias("next_marks"))
+    marked = placed.withColumn("head", head).withColumn("anchors", anchors(F.col("text"))).select(
+        "doc_id", "part", "again", "text", "head", hashes(F.col("anchors")).alias("marks"), F.size(hashes(unedited)).alias("stay"))
     border = F.greatest(kept - RUN + 2, F.lit(1))
     changed = F.concat(F.substring("text", border, kept - border + 1), "head")
-    return marked.join(heads, F.col("doc_id") == F.col("owner")).select(
+    return marked.withColumn("next_marks", F.lead("marks").over(in_order)).where(~F.col("again")).select(
         "doc_id", "text", F.concat(F.substring("text", F.lit(1), kept), "head").alias("edited"), "marks",
         F.array_distinct(F.concat(F.slice("marks", F.lit(1), F.col("stay")), hashes(anchors(changed)))).alias("edited_marks"), "next_marks")
 

@@ -60,6 +60,12 @@ def test_next_and_edited_texts(spark, documents):
     assert all(set(r.edited_marks) == set(r.sought) for r in rows.withColumn("sought", hashes(anchors(F.col("edited")))).collect())
 
 
+def test_texts_are_shuffled_once(documents):
+    """Neighbours meet where their texts are, so that neither texts nor anchors are written again."""
+    plan = edited_documents(documents(["abc", "def"]))._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and "Scan parquet" not in plan
+
+
 PLAIN_FORMATS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
