@@ -219,19 +219,22 @@ def sessions(
     measures: dict[str, Column],
     sec_col: str = "sec",
     bucket: int = 86400,
+    parts: int | None = None,
 ) -> DataFrame:
     """Gap-based sessions: a new session starts after more than ``gap`` seconds of inactivity.
 
     Returns ``*keys, start_sec, end_sec`` and the sum of each measure (a 0/1 or count column per
     event) per session. Two levels keep hot keys parallel: sessions are first cut inside each
     (key, day) bucket, then fragments whose boundary gap is at most ``gap`` are chained across
-    buckets; the second level sees one row per fragment, not per event.
+    buckets; the second level sees one row per fragment, not per event. Both levels sort and count their
+    rows in memory; ``parts`` partitions, a number that follows the input, keep what a task holds small.
     """
     keys = _keys(keys)
+    dealt = lambda df, *by: df.repartition(parts, *by) if parts else df
     per_second = events.groupBy(*keys, F.col(sec_col).alias("_s")).agg(
         *[F.sum(c.cast("bigint")).alias(name) for name, c in measures.items()]
     )
-    bucketed = per_second.withColumn(BUCKET, F.floor(F.col("_s") / F.lit(bucket)).cast("bigint"))
+    bucketed = dealt(per_second.withColumn(BUCKET, F.floor(F.col("_s") / F.lit(bucket)).cast("bigint")), *keys, BUCKET)
     w1 = Window.partitionBy(*keys, BUCKET).orderBy("_s")
     gap1 = F.col("_s") - F.lag("_s").over(w1)
     frag_id = F.sum(F.when(gap1 <= gap, 0).otherwise(1)).over(w1.rowsBetween(Window.unboundedPreceding, 0))
@@ -244,7 +247,7 @@ def sessions(
     gap2 = F.col("_start") - F.lag("_end").over(w2)
     session_id = F.sum(F.when(gap2 <= gap, 0).otherwise(1)).over(w2.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        fragments.withColumn("_sid", session_id)
+        dealt(fragments, *keys).withColumn("_sid", session_id)
         .groupBy(*keys, "_sid")
         .agg(F.min("_start").alias("start_sec"), F.max("_end").alias("end_sec"), *[F.sum(m).alias(m) for m in measures])
         .drop("_sid")

@@ -24,7 +24,7 @@ from eventide.operators.windows import (
     window_top_n,
 )
 from eventide.sources.behavior import behavior_events, behavior_quarantine as quarantine_lines, behaviors
-from eventide.sources.tables import read_table
+from eventide.sources.tables import parts_for, read_table
 
 HOUR = 3600
 DAY = 86400
@@ -355,6 +355,7 @@ def user_sessions(spark: SparkSession, data_dir: str, gap: int = 1800) -> DataFr
             "views": (F.col("behavior") == "pv").cast("int"),
             "buys": (F.col("behavior") == "buy").cast("int"),
         },
+        parts=parts_for(_lines(spark, data_dir)),
     )
     return found.select(
         "user_id",

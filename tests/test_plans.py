@@ -5,10 +5,13 @@ import contextlib
 import inspect
 import io
 import os
+import re
 
 import pytest
 
 from eventide.plans import clickstream, logins, models, orders, topic, weblog
+from eventide.sources.tables import read_table
+from tests.builders import rows, write_tables
 
 # Jobs whose single-partition step handles a bounded table: a one-row total, the per-block
 # maxima of the watermark scan, or a top-N list.
@@ -53,3 +56,16 @@ def test_scans_read_only_needed_columns(spark, data_root):
     assert "ReadSchema: struct<order_id:bigint,action:string,time_s:bigint>" in plan
     plan = _plan(clickstream.hot_items(spark, os.path.join(data_root, "sf0.001")))
     assert "ReadSchema: struct<value:string>" in plan
+
+
+@pytest.mark.parametrize("name, shuffles", [("user_sessions", 2)])
+def test_partitions_follow_the_input(spark, tmp_dir, name, shuffles):
+    """A table read in more parts is dealt into more partitions, so that no task's share grows with it."""
+    lines = [f"{k % 50},{k % 7},1,pv,{k * 600}" for k in range(1000)]
+    small = write_tables(spark, f"{tmp_dir}/small", behavior_lines=lines)
+    read_table(spark, small, "behavior_lines").repartition(32).write.parquet(f"{tmp_dir}/large/behavior_lines.parquet")
+    found = [getattr(clickstream, name)(spark, folder) for folder in (small, f"{tmp_dir}/large")]
+    few, many = [[int(n) for n in re.findall(r"(\d+)\), REPARTITION_BY_NUM", _plan(df))] for df in found]
+    assert len(few) == len(many) == shuffles
+    assert min(many) >= 4 * max(few)
+    assert rows(found[0]) == rows(found[1])
