@@ -303,11 +303,17 @@ def top_items_per_category_daily(spark: SparkSession, data_dir: str, n: int = 3)
 
 
 def user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user and UTC day: all events, events per behaviour, and distinct items touched."""
+    """Per user and UTC day: all events, events per behaviour, and distinct items touched.
+
+    Users seldom touch an item twice a day, so counts per item are about as many as the lines. Lines are dealt
+    into partitions that grow in number with the table, which bounds the counts that a task holds.
+    """
     kinds = ["pv", "cart", "fav", "buy"]
     per_item = (
         _events(spark, data_dir)
-        .groupBy(epoch_day(F.col("sec")).alias("day"), "user_id", "item_id")
+        .select(epoch_day(F.col("sec")).alias("day"), "user_id", "item_id", "behavior")
+        .repartition(parts_for(_lines(spark, data_dir)), "day", "user_id", "item_id")
+        .groupBy("day", "user_id", "item_id")
         .agg(F.count(F.lit(1)).alias("_events"), *[F.count_if(F.col("behavior") == k).alias(f"_{k}") for k in kinds])
     )
     return per_item.groupBy("day", "user_id").agg(

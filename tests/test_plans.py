@@ -58,7 +58,7 @@ def test_scans_read_only_needed_columns(spark, data_root):
     assert "ReadSchema: struct<value:string>" in plan
 
 
-@pytest.mark.parametrize("name, shuffles", [("user_sessions", 2)])
+@pytest.mark.parametrize("name, shuffles", [("user_sessions", 2), ("user_daily_activity", 1)])
 def test_partitions_follow_the_input(spark, tmp_dir, name, shuffles):
     """A table read in more parts is dealt into more partitions, so that no task's share grows with it."""
     lines = [f"{k % 50},{k % 7},1,pv,{k * 600}" for k in range(1000)]
