@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.arrow_rows import map_texts
@@ -120,6 +120,16 @@ def _possible(like: Similarity, shared: Column) -> Column:
     return (smaller * 100 >= larger * like.percent) & (shared + F.floor((larger * like.percent + 99) / 100) - 1 >= needed)
 
 
+def most_shared(posts: DataFrame) -> DataFrame:
+    """For each ``shingle`` and ``band`` the ``hub``: the group that shares most of its shingles with others.
+
+    Edited copies resemble the text they come from more than one another, so that text connects most of them.
+    """
+    share = F.count("*").over(Window.partitionBy("lead")) / F.col("size")
+    return (posts.withColumn("own", 1 - share).groupBy("shingle", "band")
+            .agg(F.min(F.struct("own", "lead", "size")).alias("hub")))
+
+
 def similar_texts(rows: DataFrame, key: str = "doc_id", text: str = "text", like: Similarity = Similarity()) -> DataFrame:
     """``key``, n_shingles and component_id of every row: the smallest key that links reach, itself included.
 
@@ -149,7 +159,7 @@ def similar_texts(rows: DataFrame, key: str = "doc_id", text: str = "text", like
     posts = saved(posts.join(shared, "shingle"), "posts")
 
     # First step: each group meets one group of its band of sizes, and one of the band below, for each shingle.
-    hubs = posts.groupBy("shingle", "band").agg(F.min(F.struct("lead", "size")).alias("hub"))
+    hubs = most_shared(posts)
     near = hubs.select("shingle", F.explode(F.array("band", F.col("band") + 1)).alias("band"), F.col("hub.lead").alias("b"), F.col("hub.size").alias("size_b"))
     stars = (posts.withColumnRenamed("lead", "a").withColumnRenamed("size", "size_a").join(near, ["shingle", "band"])
              .where(F.col("a") != F.col("b")).groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("n"))

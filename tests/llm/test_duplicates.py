@@ -7,7 +7,7 @@ import pytest
 
 from eventide.llm.hashing import shingles, text_bytes
 from eventide.llm.repeats import without_repeats
-from eventide.llm.shingle_join import similar_texts
+from eventide.llm.shingle_join import most_shared, similar_texts
 from eventide.llm.small_world import SmallWorld
 from eventide.llm.vector_classes import linked_vectors, shard_links
 
@@ -45,6 +45,13 @@ def test_classes_of_similar_texts(documents):
     assert [got[k].n_shingles for k in range(6)] == [0, 0, 0, 1, 1, 1]
 
 
+def test_edited_copies_meet_the_text_they_come_from(spark):
+    # Text 9 shares all of its shingles; copies 1 to 4 each lost two of these to edits.
+    posts = [(9, s) for s in range(8)] + [(copy, s) for copy in range(1, 5) for s in range(8) if s // 2 != copy - 1]
+    table = spark.createDataFrame([(lead, 40, 16, s) for lead, s in posts], "lead long, size long, band int, shingle long")
+    assert {(r.shingle, r.hub.lead) for r in most_shared(table).collect()} == {(s, 9) for s in range(8)}
+
+
 def test_no_texts(documents):
     assert similar_texts(documents([])).count() == 0
     assert without_repeats(documents([])).count() == 0
